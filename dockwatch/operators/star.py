@@ -1,0 +1,37 @@
+"""Star-schema rows derived from the histories."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dockwatch import schemas
+from dockwatch.operators.merge import latest_snapshot, newest_date_column
+
+
+def dim_city_rows(city_history: DataFrame) -> DataFrame:
+    """Commune attributes of the newest history snapshot."""
+    return latest_snapshot(city_history).select(*schemas.columns(schemas.DIM_CITY))
+
+
+def dim_station_rows(station_history: DataFrame) -> DataFrame:
+    """Station attributes of the newest history snapshot, without city columns."""
+    return latest_snapshot(station_history).select(*schemas.columns(schemas.DIM_STATION))
+
+
+def fact_rows(reading_history: DataFrame, station_history: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """Readings of the newest reading day with the commune id of their station.
+
+    A reading is kept when the station history holds the same station on the
+    same day (readings of unknown stations drop); ``city_id`` is the commune
+    dimension id equal to that station's commune code, NULL if none. Both
+    histories are pruned to the one newest day before joining.
+    """
+    newest = newest_date_column(reading_history, "created_date")
+    readings = reading_history.where(F.col("created_date") == newest)
+    stations = (station_history.where(F.col("created_date") == newest)
+                .select(F.col("id").alias("station_id"), "created_date", "city_code"))
+    cities = dim_city.select(F.col("id").alias("city_id"))
+    paired = readings.join(stations, ["station_id", "created_date"], "inner")
+    return (paired.join(cities, paired["city_code"] == cities["city_id"], "left")
+            .select(*schemas.columns(schemas.FACT)))
