@@ -34,7 +34,8 @@ from pyspark.sql import types as T
 from dockwatch import schemas
 from dockwatch.operators.lookup import fill_city_codes, lookup_rows
 from dockwatch.operators.merge import high_water_mark, merge_by_key
-from dockwatch.operators.quality import assert_references, assert_writable
+from dockwatch.operators.quality import assert_references as _assert_references
+from dockwatch.operators.quality import assert_writable as _assert_writable
 from dockwatch.operators.staging import STG_READING_COLUMNS, STG_STATION_COLUMNS, station_records, stg_city
 from dockwatch.plans.warehouse import RAW, Warehouse
 
@@ -80,8 +81,19 @@ def _write_history(wh: Warehouse, table: str, old: DataFrame, staged: DataFrame,
     wh.replace_partitions(table, merge_by_key(replaced, staged, keys))
 
 
-def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date]) -> None:
-    """Apply the runs of ``days`` (landed in the raw table) to histories and star."""
+def _skip(*args, **kwargs) -> None:
+    return None
+
+
+def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: bool = True,
+             strict: bool = True) -> None:
+    """Apply the runs of ``days`` (landed in the raw table) to histories and star.
+
+    ``star=False`` maintains the histories only. ``strict=False`` writes
+    without the key, NOT NULL and reference gates, for inspecting what a
+    rejected load would have produced.
+    """
+    assert_writable = _assert_writable if strict else _skip
     days = sorted(set(days))
     if not days:
         return
@@ -147,22 +159,25 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date]) -> None:
     readings.unpersist()
     records.unpersist()
 
-    _update_star(wh, days, nc, ns, nr)
+    if star:
+        _update_star(wh, days, nc, ns, nr, strict)
 
 
 def _upsert_dimension(wh: Warehouse, table: str, history: DataFrame, snapshot_days: set[dt.date],
-                      columns: list[str]) -> None:
+                      columns: list[str], strict: bool) -> None:
     snaps = history.where(_in("created_date", snapshot_days)).select(*columns, "created_date")
     snaps = snaps.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assert_writable(snaps, table, ["id", "created_date"], ["id"])
+        if strict:
+            _assert_writable(snaps, table, ["id", "created_date"], ["id"])
         updates = _latest_per_key(snaps, "id", "created_date").drop("created_date")
         wh.publish(table, merge_by_key(wh.read(table), updates, ["id"]))
     finally:
         snaps.unpersist()
 
 
-def _update_star(wh: Warehouse, days: list[dt.date], nc: dict, ns: dict, nr: dict) -> None:
+def _update_star(wh: Warehouse, days: list[dt.date], nc: dict, ns: dict, nr: dict,
+                 strict: bool) -> None:
     city_snapshots = set(nc.values())
     dim_city0 = wh.read("dim_city")
     city_hist = wh.read(CITY)
@@ -171,9 +186,10 @@ def _update_star(wh: Warehouse, days: list[dt.date], nc: dict, ns: dict, nr: dic
                    .unionByName(city_hist.where(_in("created_date", city_snapshots))
                                 .select("id", F.col("created_date").alias("known_from")))
                    .groupBy("id").agg(F.min("known_from").alias("known_from")))
-    _upsert_dimension(wh, "dim_city", city_hist, city_snapshots, schemas.columns(schemas.DIM_CITY))
+    _upsert_dimension(wh, "dim_city", city_hist, city_snapshots, schemas.columns(schemas.DIM_CITY),
+                      strict)
     _upsert_dimension(wh, "dim_station", wh.read(STATION), set(ns.values()),
-                      schemas.columns(schemas.DIM_STATION))
+                      schemas.columns(schemas.DIM_STATION), strict)
 
     # Each newest-reading day, with the commune snapshot its last run had merged.
     last_run = {}
@@ -192,10 +208,11 @@ def _update_star(wh: Warehouse, days: list[dt.date], nc: dict, ns: dict, nr: dic
         "bicycle_docks_available", "bicycle_available", "last_statement_date", "created_date",
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assert_writable(candidates, "fact_station_statement", ["station_id", "created_date"],
-                        schemas.KEYS["fact_station_statement"][1])
         latest = _latest_per_key(candidates, "station_id", "created_date")
-        assert_references(latest, wh.read("dim_station"), wh.read("dim_city"))
+        if strict:
+            _assert_writable(candidates, "fact_station_statement", ["station_id", "created_date"],
+                             schemas.KEYS["fact_station_statement"][1])
+            _assert_references(latest, wh.read("dim_station"), wh.read("dim_city"))
         wh.publish("fact_station_statement",
                    merge_by_key(wh.read("fact_station_statement"), latest, ["station_id"]))
     finally:

@@ -38,14 +38,23 @@ from dockwatch.sources import (
 )
 
 
-def prepare(wh: Warehouse, inputs: FeedInputs) -> None:
-    """Create missing tables; a new history starts from the stored history rows."""
+HISTORY_TABLES = ("consolidate_city", "consolidate_station", "consolidate_station_statement")
+STAR_TABLES = ("dim_city", "dim_station", "fact_station_statement")
+
+
+def prepare(wh: Warehouse, inputs: FeedInputs, *, seed: bool = True) -> None:
+    """Create missing tables; a new history starts from the stored history rows.
+
+    With ``seed=False`` new histories start empty.
+    """
     wh.create(RAW)
     wh.create(QUARANTINE)
-    wh.create("consolidate_city", inputs.commune_days)
-    wh.create("consolidate_station", inputs.station_days)
-    wh.create("consolidate_station_statement", inputs.reading_days)
-    for table in ("dim_city", "dim_station", "fact_station_statement"):
+    stored = {"consolidate_city": inputs.commune_days,
+              "consolidate_station": inputs.station_days,
+              "consolidate_station_statement": inputs.reading_days}
+    for table in HISTORY_TABLES:
+        wh.create(table, stored[table] if seed else None)
+    for table in STAR_TABLES:
         wh.create(table)
 
 
@@ -108,3 +117,34 @@ def incremental_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
     land(wh, inputs)
     catch_up(wh, inputs.networks, landed_days(wh))
     return wh.read("fact_station_statement")
+
+
+def full_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
+    """Rebuild every history, dimension and fact table from the newest landed day only.
+
+    Stored history is dropped: the histories become that day's staged rows,
+    the dimensions their attributes, and the fact that day's readings of
+    stations staged the same day. Returns the rebuilt fact.
+    """
+    prepare(wh, inputs, seed=False)
+    land(wh, inputs)
+    for table in HISTORY_TABLES + STAR_TABLES:
+        wh.reset(table)
+    days = landed_days(wh)
+    catch_up(wh, inputs.networks, days[-1:])
+    return wh.read("fact_station_statement")
+
+
+def backfill_from_raw(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
+    """Rebuild the commune, station and reading histories from every landed day, oldest first.
+
+    The histories start empty, so each day's history is that day's staged
+    rows, stations resolved against the newest commune day landed by then.
+    Returns the station history.
+    """
+    prepare(wh, inputs, seed=False)
+    land(wh, inputs)
+    for table in HISTORY_TABLES:
+        wh.reset(table)
+    catch_up(wh, inputs.networks, landed_days(wh), star=False)
+    return wh.read("consolidate_station")

@@ -104,6 +104,18 @@ class Warehouse:
         """Rewrite exactly the partitions present in ``df`` (date-partitioned tables)."""
         self._write(table, df)
 
+    def reset(self, table: str) -> None:
+        """Empty ``table``: a new empty snapshot for star tables, no partitions otherwise."""
+        empty = self.spark.createDataFrame([], _storage_schema(table))
+        if table in STAR:
+            self.publish(table, empty.drop("version"))
+            return
+        cols = [f.name for f in _storage_schema(table).fields]
+        (empty.select(*cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
+         .partitionBy(PARTITION_OF[table])
+         .parquet(self.path(table)))
+
     def publish(self, table: str, df: DataFrame) -> int:
         """Store ``df`` as the next snapshot of a star table; returns its number."""
         current = self.current_version(table)
