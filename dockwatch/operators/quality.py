@@ -95,15 +95,22 @@ def find_missing_references(fact: DataFrame, dim_station: DataFrame, dim_city: D
     return no_station.unionByName(no_city)
 
 
-def assert_writable(df: DataFrame, table_name: str, keys: list[str], required: list[str]) -> None:
-    """Raise :class:`DataQualityError` unless keys are unique and required columns filled."""
+def writable_fault(df: DataFrame, table_name: str, keys: list[str], required: list[str]) -> str | None:
+    """Why ``df`` may not be written (repeated keys, NULL required values), or None."""
     row = primary_key_summary(df, table_name, keys, required).first()
-    if not row["passes"]:
-        raise DataQualityError(
-            f"{table_name}: {row['duplicate_keys']} repeated keys ({row['excess_rows']} extra rows) "
+    if row["passes"]:
+        return None
+    return (f"{table_name}: {row['duplicate_keys']} repeated keys ({row['excess_rows']} extra rows) "
             f"on {keys}, {row['null_required_rows']} rows with NULL in {required}")
 
 
+def assert_writable(df: DataFrame, table_name: str, keys: list[str], required: list[str]) -> None:
+    """Raise :class:`DataQualityError` unless keys are unique and required columns filled."""
+    fault = writable_fault(df, table_name, keys, required)
+    if fault:
+        raise DataQualityError(fault)
+
+
 def assert_references(fact: DataFrame, dim_station: DataFrame, dim_city: DataFrame) -> None:
     """Raise :class:`DataQualityError` when a fact row references a missing dimension row."""
     dangling = find_missing_references(fact, dim_station, dim_city).limit(5).collect()

@@ -25,15 +25,17 @@ concerned is written.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwatch import schemas
 from dockwatch.operators.lookup import fill_city_codes, lookup_rows
 from dockwatch.operators.merge import high_water_mark, merge_by_key
+from dockwatch.operators.quality import DataQualityError, writable_fault
 from dockwatch.operators.quality import assert_references as _assert_references
 from dockwatch.operators.quality import assert_writable as _assert_writable
 from dockwatch.operators.staging import STG_READING_COLUMNS, STG_STATION_COLUMNS, station_records, stg_city
@@ -68,10 +70,14 @@ def _day_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> Data
 
 
 def _latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """For each key, the row with the greatest ``order``; a key has one row per day."""
-    return (rows.groupBy(key)
-            .agg(F.max_by(F.struct(*rows.columns), F.col(order)).alias("row"))
-            .select("row.*"))
+    """For each key, its rows with the greatest ``order``.
+
+    A key holds at most one row per snapshot day, so each window partition is
+    bounded by the number of days; repeats within a day (only possible when
+    the write gates are off) are all kept.
+    """
+    newest = F.max(order).over(Window.partitionBy(key))
+    return rows.withColumn("_newest", newest).where(F.col(order) == F.col("_newest")).drop("_newest")
 
 
 def _write_history(wh: Warehouse, table: str, old: DataFrame, staged: DataFrame,
@@ -85,6 +91,17 @@ def _skip(*args, **kwargs) -> None:
     return None
 
 
+@dataclass(frozen=True)
+class RunMarks:
+    """Per run day, the newest day of each history after that run."""
+    days: list[dt.date]
+    city: dict[dt.date, dt.date]
+    station: dict[dt.date, dt.date]
+    reading: dict[dt.date, dt.date]
+    # Faults of stored snapshots that runs before their day would merge into a dimension.
+    snapshot_faults: tuple[str, ...] = ()
+
+
 def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: bool = True,
              strict: bool = True) -> None:
     """Apply the runs of ``days`` (landed in the raw table) to histories and star.
@@ -93,10 +110,18 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: b
     without the key, NOT NULL and reference gates, for inspecting what a
     rejected load would have produced.
     """
+    marks = apply_histories(wh, networks, days, strict=strict)
+    if star and marks is not None:
+        apply_star(wh, marks, strict=strict)
+
+
+def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
+                    strict: bool = True) -> RunMarks | None:
+    """Merge the runs of ``days`` into the three histories; None when there is no day."""
     assert_writable = _assert_writable if strict else _skip
     days = sorted(set(days))
     if not days:
-        return
+        return None
     spark = wh.spark
     raw = wh.read(RAW).where(_in("date", days))
     city0, station0, reading0 = wh.read(CITY), wh.read(STATION), wh.read(READING)
@@ -114,9 +139,11 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: b
     nc = newest_after_runs(days, mc, city_days)
     # Runs before the mark day see its stored snapshot, which the commune merge may rewrite.
     early_city = {nc[d] for d in days if nc[d] > d and nc[d] in city_days}
-    if early_city:
+    faults = []
+    if early_city and strict:
         early_snap = city0.where(_in("created_date", early_city))
-        assert_writable(early_snap.select("id", "created_date"), "dim_city", ["id", "created_date"], ["id"])
+        faults.append(writable_fault(early_snap.select("id", "created_date"), "dim_city",
+                                     ["id", "created_date"], ["id"]))
     early_lookup_days = {nc[d] for d in station_taken if nc[d] > d and nc[d] in city_days}
     early_lookup = None
     if early_lookup_days:
@@ -144,9 +171,10 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: b
     station_days = _distinct_days(stations)
     ns = newest_after_runs(days, ms, station_days)
     early_station = {ns[d] for d in days if ns[d] > d and ns[d] in station_days}
-    if early_station:
+    if early_station and strict:
         early_snap = station0.where(_in("created_date", early_station))
-        assert_writable(early_snap.select("id", "created_date"), "dim_station", ["id", "created_date"], ["id"])
+        faults.append(writable_fault(early_snap.select("id", "created_date"), "dim_station",
+                                     ["id", "created_date"], ["id"]))
     _write_history(wh, STATION, station0, stations, station_days)
     stations.unpersist()
 
@@ -159,8 +187,7 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: b
     readings.unpersist()
     records.unpersist()
 
-    if star:
-        _update_star(wh, days, nc, ns, nr, strict)
+    return RunMarks(days, nc, ns, nr, tuple(f for f in faults if f))
 
 
 def _upsert_dimension(wh: Warehouse, table: str, history: DataFrame, snapshot_days: set[dt.date],
@@ -176,8 +203,11 @@ def _upsert_dimension(wh: Warehouse, table: str, history: DataFrame, snapshot_da
         snaps.unpersist()
 
 
-def _update_star(wh: Warehouse, days: list[dt.date], nc: dict, ns: dict, nr: dict,
-                 strict: bool) -> None:
+def apply_star(wh: Warehouse, marks: RunMarks, *, strict: bool = True) -> None:
+    """Upsert dimensions and fact as the runs recorded in ``marks`` do, one after another."""
+    days, nc, ns, nr = marks.days, marks.city, marks.station, marks.reading
+    if strict and marks.snapshot_faults:
+        raise DataQualityError("; ".join(marks.snapshot_faults))
     city_snapshots = set(nc.values())
     dim_city0 = wh.read("dim_city")
     city_hist = wh.read(CITY)

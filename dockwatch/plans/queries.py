@@ -21,6 +21,7 @@ from dockwatch.operators.staging import stg_city as stage_cities
 from dockwatch.operators.staging import stg_station as stage_stations
 from dockwatch.operators.staging import stg_station_statement as stage_readings
 from dockwatch.plans import refresh
+from dockwatch.plans.catchup import apply_histories, apply_star
 from dockwatch.plans.warehouse import QUARANTINE, RAW, Warehouse
 from dockwatch.session import warehouse_root
 from dockwatch.sources import FeedInputs, land_commune_feed, land_station_feeds, quarantine_chunks, read_inputs
@@ -39,9 +40,28 @@ def _build(spark: SparkSession, data_dir: str, purpose: str, job) -> Warehouse:
         return _built[root]
 
 
+_marks: dict[str, object] = {}
+_star_done: set[str] = set()
+
+
+def history_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse once every landed day has been merged into the histories."""
+    def job(wh: Warehouse, inputs: FeedInputs) -> None:
+        refresh.prepare(wh, inputs)
+        refresh.land(wh, inputs)
+        _marks[wh.root] = apply_histories(wh, inputs.networks, refresh.landed_days(wh))
+    return _build(spark, data_dir, "incremental", job)
+
+
 def current_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse after the daily job has run over every landed fetch."""
-    return _build(spark, data_dir, "incremental", refresh.incremental_refresh)
+    """The warehouse after the daily job has run over every landed fetch, star included."""
+    wh = history_warehouse(spark, data_dir)
+    with _lock:
+        if wh.root not in _star_done:
+            if _marks[wh.root] is not None:
+                apply_star(wh, _marks[wh.root])
+            _star_done.add(wh.root)
+    return wh
 
 
 def unchecked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -174,15 +194,15 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # Maintained histories and star --------------------------------------------------
 
 def consolidate_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_warehouse(spark, data_dir).read("consolidate_city")
+    return history_warehouse(spark, data_dir).read("consolidate_city")
 
 
 def consolidate_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_warehouse(spark, data_dir).read("consolidate_station")
+    return history_warehouse(spark, data_dir).read("consolidate_station")
 
 
 def consolidate_station_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_warehouse(spark, data_dir).read("consolidate_station_statement")
+    return history_warehouse(spark, data_dir).read("consolidate_station_statement")
 
 
 def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,12 +243,12 @@ def backfill_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = current_warehouse(spark, data_dir)
+    wh = history_warehouse(spark, data_dir)
     return lookups.city_code_lookup(wh.read("consolidate_city"), _inputs(spark, data_dir).networks)
 
 
 def lookup_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = current_warehouse(spark, data_dir)
+    wh = history_warehouse(spark, data_dir)
     return lookups.lookup_name_conflicts(wh.read("consolidate_city"), _inputs(spark, data_dir).networks)
 
 
@@ -274,13 +294,13 @@ def multi_day_mean_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_free_docks_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = current_warehouse(spark, data_dir)
+    wh = history_warehouse(spark, data_dir)
     return analytics.daily_free_docks_by_city(wh.read("consolidate_station_statement"),
                                               wh.read("consolidate_station"))
 
 
 def daily_capacity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.daily_capacity_by_city(current_warehouse(spark, data_dir).read("consolidate_station"))
+    return analytics.daily_capacity_by_city(history_warehouse(spark, data_dir).read("consolidate_station"))
 
 
 def register_views(spark: SparkSession, wh: Warehouse) -> list[str]:
