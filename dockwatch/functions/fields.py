@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def json_text(record: Column, path: str) -> Column:
@@ -59,7 +58,7 @@ def epoch_to_wall_clock(text: Column, field: str) -> Column:
     seconds = text.try_cast("bigint")
     return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
             .when(text.rlike(r"^-?[0-9]+$") & seconds.isNotNull(),
-                  F.timestamp_add("SECOND", seconds, _NTZ_EPOCH))
+                  F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
             .otherwise(_fail(field, text).cast("timestamp_ntz")))
 
 

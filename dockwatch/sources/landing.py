@@ -76,7 +76,8 @@ def land_station_feeds(feed_documents: DataFrame, networks: DataFrame) -> DataFr
     grid = (feeds.select(F.col("feed_name").alias("nom"),
                          F.explode(F.sequence(first_date, last_date)).alias("date"))
             .join(fetch_dates, "date", "left_semi"))
-    missing = (grid.join(landed.select("nom", "date"), ["nom", "date"], "left_anti")
+    fetched = chunks.select(F.col("feed_name").alias("nom"), F.col("load_date").alias("date"))
+    missing = (grid.join(fetched, ["nom", "date"], "left_anti")
                .select("nom", "date", F.lit(None).cast("bigint").alias("doc_id"),
                        F.lit(EMPTY_ARRAY).alias("data")))
     return landed.unionByName(missing)
