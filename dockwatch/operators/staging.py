@@ -95,12 +95,13 @@ def _by_dialect(field: str) -> Column:
     return expr
 
 
-def station_records(raw: DataFrame, networks: DataFrame) -> DataFrame:
+def station_records(raw: DataFrame, networks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed station records of every landed row of a configured feed.
 
     Holds the attribute columns of ``stg_station`` and the reading columns of
     ``stg_station_statement`` side by side, so both come from one parse.
     Columns are typed lazily: selecting a subset only types that subset.
+    ``keep`` names extra columns of ``raw`` carried through unchanged.
     """
     feeds = networks.select(
         F.col("feed_name").alias("nom"), "dialect", "id_prefix",
@@ -117,7 +118,7 @@ def station_records(raw: DataFrame, networks: DataFrame) -> DataFrame:
     code = (F.when(dialect.isin(*DIALECT_PATHS), text["code"])
             .otherwise(F.raise_error(F.concat(F.lit("unknown feed dialect: "), dialect))))
     return records.select(
-        "nom",
+        "nom", *keep,
         station_key(F.col("id_prefix"), code).alias("id"),
         code.alias("code"),
         text["name"].alias("name"),

@@ -24,6 +24,7 @@ from dockwatch.plans import refresh
 from dockwatch.plans.catchup import apply_histories, apply_star
 from dockwatch.plans.warehouse import QUARANTINE, RAW, Warehouse
 from dockwatch.session import warehouse_root
+from dockwatch.streaming import start_station_feed_landing, start_station_refresh
 from dockwatch.sources import FeedInputs, land_commune_feed, land_station_feeds, quarantine_chunks, read_inputs
 
 _lock = threading.Lock()
@@ -368,3 +369,28 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = unchecked_warehouse(spark, data_dir)
     return quality.find_missing_references(wh.read("fact_station_statement"), wh.read("dim_station"),
                                            wh.read("dim_city"))
+
+
+# Streaming -----------------------------------------------------------------------------
+
+def _feed_stream_source(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/feed_documents*.parquet"
+
+
+def streaming_land_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land station chunks as a stream until every available file is in; the raw table's rows."""
+    def job(wh: Warehouse, inputs: FeedInputs) -> None:
+        query = start_station_feed_landing(spark, _feed_stream_source(data_dir), wh, inputs.networks)
+        query.awaitTermination()
+    return _build(spark, data_dir, "stream-landing", job).read(RAW)
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the station history current from the chunk stream; the history once all files are in."""
+    cities = history_warehouse(spark, data_dir).read("consolidate_city")
+
+    def job(wh: Warehouse, inputs: FeedInputs) -> None:
+        query = start_station_refresh(spark, _feed_stream_source(data_dir), wh, inputs.networks,
+                                      inputs.station_days, cities)
+        query.awaitTermination()
+    return _build(spark, data_dir, "stream-refresh", job).read("consolidate_station")

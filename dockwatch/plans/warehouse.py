@@ -3,6 +3,8 @@
 * ``staging_raw`` — landed documents, partitioned by ``date``; a landing
   replaces whole feed-days.
 * ``raw_quarantine`` — chunks refused at landing, partitioned by ``load_date``.
+* ``landed_chunks`` and ``fetch_register`` — for streaming landing: every
+  chunk received so far (appended once per ``doc_id``) and one row per fetch.
 * ``consolidate_city``, ``consolidate_station``,
   ``consolidate_station_statement`` — daily histories partitioned by
   ``created_date``; a run rewrites only the partition of its day.
@@ -21,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from dockwatch import schemas
 
@@ -36,9 +39,14 @@ STAR = {
 }
 RAW = "staging_raw"
 QUARANTINE = "raw_quarantine"
-PARTITION_OF = {RAW: "date", QUARANTINE: "load_date", **{t: "created_date" for t in HISTORIES},
+CHUNKS = "landed_chunks"
+FETCHES = "fetch_register"
+STATION_BASE = "station_base"
+PARTITION_OF = {RAW: "date", QUARANTINE: "load_date", CHUNKS: "load_date", FETCHES: "load_date",
+                STATION_BASE: "created_date", **{t: "created_date" for t in HISTORIES},
                 **{t: "version" for t in STAR}}
-SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, **HISTORIES, **STAR}
+SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, CHUNKS: schemas.CHUNKS,
+             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY, **HISTORIES, **STAR}
 
 
 def _storage_schema(table: str) -> T.StructType:
@@ -104,6 +112,19 @@ class Warehouse:
         """Rewrite exactly the partitions present in ``df`` (date-partitioned tables)."""
         self._write(table, df)
 
+    def clear_partitions(self, table: str, days) -> None:
+        """Leave the given partitions of a date-partitioned table without rows."""
+        part = PARTITION_OF[table]
+        data = StructType([f for f in _storage_schema(table).fields if f.name != part])
+        for day in days:
+            (self.spark.createDataFrame([], data).write.mode("overwrite")
+             .parquet(f"{self.path(table)}/{part}={day.isoformat()}"))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a date-partitioned table without touching existing files."""
+        cols = [f.name for f in _storage_schema(table).fields]
+        df.select(*cols).write.mode("append").partitionBy(PARTITION_OF[table]).parquet(self.path(table))
+
     def reset(self, table: str) -> None:
         """Empty ``table``: a new empty snapshot for star tables, no partitions otherwise."""
         empty = self.spark.createDataFrame([], _storage_schema(table))

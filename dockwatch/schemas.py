@@ -19,6 +19,24 @@ QUARANTINE = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+CHUNKS = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("feed_name", T.StringType()),
+    T.StructField("load_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("chunk_no", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+FETCHES = T.StructType([
+    T.StructField("feed_name", T.StringType()),
+    T.StructField("load_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("useful", T.BooleanType()),
+    T.StructField("merged", T.BooleanType()),
+])
+
 CITY_HISTORY = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

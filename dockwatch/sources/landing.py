@@ -44,7 +44,7 @@ def fetch_summary(chunks: DataFrame) -> DataFrame:
             .drop("latest_at"))
 
 
-def _land(chunks: DataFrame) -> DataFrame:
+def land_latest_fetches(chunks: DataFrame) -> DataFrame:
     """Raw rows of the latest fetch of every feed and load date in ``chunks``."""
     summary = fetch_summary(chunks).where(~F.col("superseded")).select(*FETCH_KEY, "failed")
     kept = chunks.join(summary, FETCH_KEY, "inner")
@@ -67,7 +67,7 @@ def land_station_feeds(feed_documents: DataFrame, networks: DataFrame) -> DataFr
     """
     feeds = networks.select("feed_name").distinct()
     chunks = feed_documents.join(feeds, "feed_name", "left_semi")
-    landed = _land(chunks)
+    landed = land_latest_fetches(chunks)
     fetch_dates = chunks.select(F.col("load_date").alias("date")).distinct()
     # Every configured feed on every date between the first and last fetch date,
     # kept only for dates that really have a fetch: the full feed-by-day grid.
@@ -86,7 +86,7 @@ def land_station_feeds(feed_documents: DataFrame, networks: DataFrame) -> DataFr
 def land_commune_feed(commune_documents: DataFrame) -> DataFrame:
     """Raw rows of the latest commune-list fetch of every load date."""
     chunks = commune_documents.withColumn("feed_name", F.lit(COMMUNE_FEED))
-    return _land(chunks)
+    return land_latest_fetches(chunks)
 
 
 def quarantine_chunks(chunks: DataFrame, source: str) -> DataFrame:
