@@ -11,6 +11,7 @@ from dockwatch.functions import (
 )
 from helpers import ts
 
+# Made-up payload bodies for the test, several deliberately broken.
 BODIES = [
     ("[1,2]", None),
     ("  [1,2]\n", None),
