@@ -28,17 +28,18 @@ from dockwatch.streaming import start_station_feed_landing, start_station_refres
 from dockwatch.sources import FeedInputs, land_commune_feed, land_station_feeds, quarantine_chunks, read_inputs
 
 _lock = threading.Lock()
-_built: dict[str, Warehouse] = {}
+_built: set[str] = set()
 
 
 def _build(spark: SparkSession, data_dir: str, purpose: str, job) -> Warehouse:
+    """Run ``job`` once per warehouse folder; later calls reuse the stored tables."""
     root = warehouse_root(spark, data_dir, purpose)
     with _lock:
+        wh = Warehouse(spark, root)
         if root not in _built:
-            wh = Warehouse(spark, root)
             job(wh, read_inputs(spark, data_dir))
-            _built[root] = wh
-        return _built[root]
+            _built.add(root)
+        return wh
 
 
 _marks: dict[str, object] = {}
