@@ -90,8 +90,24 @@ def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None) -> None:
         wh.replace_partitions(RAW, merge_by_key(old, rows, ["nom", "date"]))
     finally:
         rows.unpersist()
-    old_refused = wh.read(QUARANTINE).join(refused.select("load_date").distinct(), "load_date", "left_semi")
-    wh.replace_partitions(QUARANTINE, merge_by_key(old_refused, refused, ["source", "doc_id"]))
+    refused = refused.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        old_refused = wh.read(QUARANTINE).join(refused.select("load_date").distinct(), "load_date", "left_semi")
+        wh.replace_partitions(QUARANTINE, merge_by_key(old_refused, refused, ["source", "doc_id"]))
+    finally:
+        refused.unpersist()
+
+
+def newest_fetch_day(inputs: FeedInputs) -> dt.date | None:
+    """Greatest load date with a fetch of a configured feed or of the commune list.
+
+    Found without parsing any payload; it is the newest landed day unless
+    every fetch of that day was refused.
+    """
+    feeds = inputs.networks.select("feed_name")
+    station_days = inputs.feed_documents.join(feeds, "feed_name", "left_semi").select("load_date")
+    commune_days = inputs.commune_documents.select("load_date")
+    return station_days.unionByName(commune_days).agg(F.max("load_date")).first()[0]
 
 
 def landed_days(wh: Warehouse) -> list[dt.date]:
@@ -127,11 +143,18 @@ def full_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
     stations staged the same day. Returns the rebuilt fact.
     """
     prepare(wh, inputs, seed=False)
-    land(wh, inputs)
+    newest = newest_fetch_day(inputs)
+    if newest is not None:
+        land(wh, inputs, newest)
+        if wh.read(RAW).where(F.col("date") == F.lit(newest)).isEmpty():
+            # Every fetch of that day was refused: the newest landed day is older.
+            land(wh, inputs)
+            days = landed_days(wh)
+            newest = days[-1] if days else None
     for table in HISTORY_TABLES + STAR_TABLES:
         wh.reset(table)
-    days = landed_days(wh)
-    catch_up(wh, inputs.networks, days[-1:])
+    if newest is not None:
+        catch_up(wh, inputs.networks, [newest])
     return wh.read("fact_station_statement")
 
 

@@ -13,7 +13,7 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions import is_blank, is_json_array, payload_reason
@@ -38,10 +38,9 @@ def fetch_summary(chunks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("chunks"),
         F.max(F.col("chunk_failed").cast("int")).cast("boolean").alias("failed"),
     )
-    latest = per_fetch.groupBy("feed_name", "load_date").agg(F.max("fetched_at").alias("latest_at"))
-    return (per_fetch.join(latest, ["feed_name", "load_date"])
-            .withColumn("superseded", F.col("fetched_at") < F.col("latest_at"))
-            .drop("latest_at"))
+    # One row per fetch: a feed-day's window holds only its few fetches.
+    latest_at = F.max("fetched_at").over(Window.partitionBy("feed_name", "load_date"))
+    return per_fetch.withColumn("superseded", F.col("fetched_at") < latest_at)
 
 
 def land_latest_fetches(chunks: DataFrame) -> DataFrame:
