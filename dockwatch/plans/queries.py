@@ -145,6 +145,11 @@ def unexpected_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unexpected_feeds(inputs.feed_documents, inputs.networks)
 
 
+def feed_fetch_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return reports.feed_fetch_delays(inputs.feed_documents, inputs.networks)
+
+
 def late_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
     return reports.late_fetches(inputs.feed_documents, inputs.networks, inputs.station_days)

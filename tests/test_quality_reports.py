@@ -119,3 +119,16 @@ def test_queries_match_reference_sql(spark, data_root, scale, name):
     def norm(frame):
         return sorted((tuple(text(v) for v in row) for row in frame.itertuples(index=False)), key=repr)
     assert norm(got) == norm(expected)
+
+
+def test_fetch_delays_use_the_kept_fetch(spark):
+    docs = [
+        (1, PARIS, d("2024-03-01"), ts("2024-03-01 06:00:00"), 200, 0, body(paris_record("1"))),
+        (2, PARIS, d("2024-03-01"), ts("2024-03-01 12:00:00"), 200, 0, body(paris_record("1"))),
+        (3, PARIS, d("2024-03-02"), ts("2024-03-03 06:00:00"), 200, 0, body(paris_record("1"))),
+        (4, "stray.json", d("2024-03-01"), ts("2024-03-01 10:00:00"), 200, 0, "[]"),
+    ]
+    inp = inputs(spark, docs, [])
+    row = reports.feed_fetch_delays(inp.feed_documents, inp.networks).collect()
+    assert [(r.feed_name, r.kept_fetches, r.late_fetches, r.mean_delay_hours, r.max_delay_hours)
+            for r in row] == [(PARIS, 2, 1, 21.0, 30.0)]

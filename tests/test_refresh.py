@@ -168,3 +168,13 @@ def test_backfill_uses_newest_commune_day_so_far(spark, scratch):
         ("2-7", d("2024-03-01"), "44109"), ("4-A1", d("2024-03-01"), "67482"),
         ("1-01", d("2024-03-02"), "75056"), ("2-7", d("2024-03-02"), "44109"),
     ], key=repr)
+
+
+def test_one_day_run_twice_equals_once(spark, scratch):
+    inp = _scenario(spark)
+    once = Warehouse(spark, scratch + "/once")
+    refresh_day(once, inp, d("2024-03-01"))
+    twice = Warehouse(spark, scratch + "/twice")
+    refresh_day(twice, inp, d("2024-03-01"))
+    refresh_day(twice, inp, d("2024-03-01"))
+    assert _snapshot(once) == _snapshot(twice)
