@@ -63,6 +63,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Current snapshot number per star table, as this object last read or wrote it.
+        self._versions: dict[str, int | None] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -82,6 +84,7 @@ class Warehouse:
             initial = self.spark.createDataFrame([], _storage_schema(table))
         elif table in STAR:
             initial = initial.withColumn("version", F.lit(0))
+        self._versions.pop(table, None)
         self._write(table, initial)
 
     def _write(self, table: str, df: DataFrame) -> None:
@@ -106,7 +109,10 @@ class Warehouse:
         return self._scan(table).select(*cols)
 
     def current_version(self, table: str) -> int | None:
-        return self._scan(table).agg(F.max("version")).first()[0]
+        """Newest snapshot number of a star table (the job is its only writer)."""
+        if table not in self._versions:
+            self._versions[table] = self._scan(table).agg(F.max("version")).first()[0]
+        return self._versions[table]
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Rewrite exactly the partitions present in ``df`` (date-partitioned tables)."""
@@ -142,4 +148,5 @@ class Warehouse:
         current = self.current_version(table)
         version = 0 if current is None else current + 1
         self._write(table, df.withColumn("version", F.lit(version)))
+        self._versions[table] = version
         return version
