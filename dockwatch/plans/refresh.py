@@ -25,7 +25,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch import schemas
 from dockwatch.operators.merge import merge_by_key
 from dockwatch.operators.quality import assert_writable
 from dockwatch.plans.catchup import catch_up

@@ -3,12 +3,11 @@
 import duckdb
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from dockwatch.operators import quality, reports
 from dockwatch.plans import queries, sql
 from dockwatch.sources import read_inputs
-from helpers import NANTES, PARIS, body, d, inputs, nantes_record, paris_record, rows, ts
+from helpers import NANTES, PARIS, body, d, inputs, paris_record, rows, ts
 
 
 def test_tuples_compare_part_by_part(spark):
