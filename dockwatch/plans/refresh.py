@@ -141,6 +141,7 @@ def full_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
     the dimensions their attributes, and the fact that day's readings of
     stations staged the same day. Returns the rebuilt fact.
     """
+    existing = [t for t in HISTORY_TABLES + STAR_TABLES if wh.exists(t)]
     prepare(wh, inputs, seed=False)
     newest = newest_fetch_day(inputs)
     if newest is not None:
@@ -150,7 +151,7 @@ def full_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
             land(wh, inputs)
             days = landed_days(wh)
             newest = days[-1] if days else None
-    for table in HISTORY_TABLES + STAR_TABLES:
+    for table in existing:
         wh.reset(table)
     if newest is not None:
         catch_up(wh, inputs.networks, [newest])
@@ -164,9 +165,10 @@ def backfill_from_raw(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
     rows, stations resolved against the newest commune day landed by then.
     Returns the station history.
     """
+    existing = [t for t in HISTORY_TABLES if wh.exists(t)]
     prepare(wh, inputs, seed=False)
     land(wh, inputs)
-    for table in HISTORY_TABLES:
+    for table in existing:
         wh.reset(table)
     catch_up(wh, inputs.networks, landed_days(wh), star=False)
     return wh.read("consolidate_station")

@@ -178,3 +178,17 @@ def test_one_day_run_twice_equals_once(spark, scratch):
     refresh_day(twice, inp, d("2024-03-01"))
     refresh_day(twice, inp, d("2024-03-01"))
     assert _snapshot(once) == _snapshot(twice)
+
+
+def test_full_refresh_drops_stored_history(spark, scratch):
+    inp = _scenario(spark)
+    # Keep only day 1 in the made-up inputs, so the newest day has communes and resolves.
+    day_one = inp.__class__(**{**inp.__dict__,
+                               "feed_documents": inp.feed_documents.where("load_date = date'2024-03-01'"),
+                               "commune_documents": inp.commune_documents.where("load_date = date'2024-03-01'")})
+    wh = Warehouse(spark, scratch)
+    incremental_refresh(wh, day_one)
+    fact = rows(full_refresh(wh, day_one))
+    assert [r[0] for r in fact] == ["1-01", "1-02", "2-7", "4-A1"]
+    assert wh.read("consolidate_station").where("created_date < date'2024-03-01'").count() == 0
+    assert rows(wh.read("dim_station").select("id")) == [("1-01",), ("1-02",), ("2-7",), ("4-A1",)]
