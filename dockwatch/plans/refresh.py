@@ -25,10 +25,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.operators.merge import merge_by_key
 from dockwatch.operators.quality import assert_writable
 from dockwatch.plans.catchup import catch_up
-from dockwatch.plans.warehouse import QUARANTINE, RAW, Warehouse
+from dockwatch.plans.warehouse import LANDING_LOG, QUARANTINE, RAW, Warehouse
+from dockwatch.schemas import COMMUNE_FEED
 from dockwatch.sources import (
     FeedInputs,
     land_commune_feed,
@@ -48,6 +48,7 @@ def prepare(wh: Warehouse, inputs: FeedInputs, *, seed: bool = True) -> None:
     """
     wh.create(RAW)
     wh.create(QUARANTINE)
+    wh.create(LANDING_LOG)
     stored = {"consolidate_city": inputs.commune_days,
               "consolidate_station": inputs.station_days,
               "consolidate_station_statement": inputs.reading_days}
@@ -70,31 +71,65 @@ def refused_chunks(inputs: FeedInputs) -> DataFrame:
             .unionByName(quarantine_chunks(inputs.commune_documents, "commune_documents")))
 
 
-def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None) -> None:
-    """Write the landed rows (of one load date, or all) into the raw table.
+def feed_day_fingerprints(inputs: FeedInputs) -> DataFrame:
+    """One row per landable feed-day: its chunk count and an order-free fingerprint.
 
-    Each landed feed-day replaces that feed-day's rows; other feeds of the
-    same day stay. Refused chunks go to the quarantine table.
+    Computed from chunk keys only (no payload is read): any added, replaced
+    or re-fetched chunk changes the fingerprint of its feed-day.
     """
-    rows = landed_rows(inputs)
-    refused = refused_chunks(inputs)
-    if day is not None:
-        rows = rows.where(F.col("date") == F.lit(day))
-        refused = refused.where(F.col("load_date") == F.lit(day))
+    feeds = inputs.networks.select("feed_name")
+    keys = ["feed_name", "load_date", "doc_id", "fetched_at", "http_status"]
+    chunks = (inputs.feed_documents.join(feeds, "feed_name", "left_semi").select(*keys)
+              .unionByName(inputs.commune_documents.withColumn("feed_name", F.lit(COMMUNE_FEED))
+                           .select(*keys)))
+    return chunks.groupBy("feed_name", "load_date").agg(
+        F.count(F.lit(1)).alias("chunks"),
+        F.bit_xor(F.xxhash64("doc_id", "fetched_at", "http_status")).alias("fingerprint"))
+
+
+def _replace_days(wh: Warehouse, table: str, rows: DataFrame, column: str, dates: list[dt.date],
+                  check=None) -> None:
+    """Make ``rows`` the whole content of the given days of a date-partitioned table."""
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assert_writable(rows, RAW, ["nom", "date", "doc_id"], ["nom", "date", "data"])
-        days = rows.select("date").distinct()
-        old = wh.read(RAW).join(days, "date", "left_semi")
-        wh.replace_partitions(RAW, merge_by_key(old, rows, ["nom", "date"]))
+        if check is not None:
+            check(rows)
+        filled = {r[0] for r in rows.select(column).distinct().collect()}
+        wh.clear_partitions(table, [d for d in dates if d not in filled])
+        wh.replace_partitions(table, rows)
     finally:
         rows.unpersist()
-    refused = refused.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None, *, force: bool = False) -> None:
+    """Write the landed rows (of one load date, or all) into the raw table.
+
+    Only load dates whose feed-day fingerprints differ from the landing log
+    are landed again (``force=True`` lands every date, as needed after a
+    change of ``networks``). A landed date is rewritten whole, so each of its
+    feed-days replaces the stored one. Refused chunks go to the quarantine
+    table. The log is written last, so an interrupted landing is redone.
+    """
+    prints = feed_day_fingerprints(inputs)
+    if day is not None:
+        prints = prints.where(F.col("load_date") == F.lit(day))
+    prints = prints.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        old_refused = wh.read(QUARANTINE).join(refused.select("load_date").distinct(), "load_date", "left_semi")
-        wh.replace_partitions(QUARANTINE, merge_by_key(old_refused, refused, ["source", "doc_id"]))
+        changed = prints
+        if not force:
+            changed = prints.join(wh.read(LANDING_LOG), ["feed_name", "load_date", "chunks", "fingerprint"],
+                                  "left_anti")
+        dates = sorted(r[0] for r in changed.select("load_date").distinct().collect())
+        if not dates:
+            return
+        rows = landed_rows(inputs).where(F.col("date").isin(dates))
+        refused = refused_chunks(inputs).where(F.col("load_date").isin(dates))
+        _replace_days(wh, RAW, rows, "date", dates,
+                      lambda df: assert_writable(df, RAW, ["nom", "date", "doc_id"], ["nom", "date", "data"]))
+        _replace_days(wh, QUARANTINE, refused, "load_date", dates)
+        wh.replace_partitions(LANDING_LOG, prints.where(F.col("load_date").isin(dates)))
     finally:
-        refused.unpersist()
+        prints.unpersist()
 
 
 def newest_fetch_day(inputs: FeedInputs) -> dt.date | None:

@@ -3,6 +3,8 @@
 * ``staging_raw`` — landed documents, partitioned by ``date``; a landing
   replaces whole feed-days.
 * ``raw_quarantine`` — chunks refused at landing, partitioned by ``load_date``.
+* ``landing_log`` — one fingerprint per landed feed-day, so a rerun lands
+  only the days whose fetches changed.
 * ``landed_chunks`` and ``fetch_register`` — for streaming landing: every
   chunk received so far (appended once per ``doc_id``) and one row per fetch.
 * ``consolidate_city``, ``consolidate_station``,
@@ -42,11 +44,14 @@ QUARANTINE = "raw_quarantine"
 CHUNKS = "landed_chunks"
 FETCHES = "fetch_register"
 STATION_BASE = "station_base"
+LANDING_LOG = "landing_log"
 PARTITION_OF = {RAW: "date", QUARANTINE: "load_date", CHUNKS: "load_date", FETCHES: "load_date",
-                STATION_BASE: "created_date", **{t: "created_date" for t in HISTORIES},
+                STATION_BASE: "created_date", LANDING_LOG: "load_date",
+                **{t: "created_date" for t in HISTORIES},
                 **{t: "version" for t in STAR}}
 SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, CHUNKS: schemas.CHUNKS,
-             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY, **HISTORIES, **STAR}
+             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY,
+             LANDING_LOG: schemas.LANDING_LOG, **HISTORIES, **STAR}
 
 
 def _storage_schema(table: str) -> T.StructType:

@@ -37,6 +37,13 @@ FETCHES = T.StructType([
     T.StructField("merged", T.BooleanType()),
 ])
 
+LANDING_LOG = T.StructType([
+    T.StructField("feed_name", T.StringType()),
+    T.StructField("load_date", T.DateType()),
+    T.StructField("chunks", T.LongType()),
+    T.StructField("fingerprint", T.LongType()),
+])
+
 CITY_HISTORY = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

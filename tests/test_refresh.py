@@ -192,3 +192,25 @@ def test_full_refresh_drops_stored_history(spark, scratch):
     assert [r[0] for r in fact] == ["1-01", "1-02", "2-7", "4-A1"]
     assert wh.read("consolidate_station").where("created_date < date'2024-03-01'").count() == 0
     assert rows(wh.read("dim_station").select("id")) == [("1-01",), ("1-02",), ("2-7",), ("4-A1",)]
+
+
+def test_rerun_lands_only_changed_days(spark, scratch, built):
+    inp = _scenario(spark)
+    before = {r[0]: r[1] for r in built.read("staging_raw")
+              .select("date", F.input_file_name().alias("f")).groupBy("date")
+              .agg(F.sort_array(F.collect_set("f"))).collect()}
+    # A made-up extra fetch for day 2 supersedes the earlier Paris fetch of that day.
+    extra = spark.createDataFrame(
+        [(40, PARIS, d("2024-03-02"), ts("2024-03-02 18:00:00"), 200, 0, body(paris_record("01", docks=11)))],
+        inp.feed_documents.schema)
+    grown = inp.__class__(**{**inp.__dict__, "feed_documents": inp.feed_documents.unionByName(extra)})
+    incremental_refresh(built, grown)
+    after = {r[0]: r[1] for r in built.read("staging_raw")
+             .select("date", F.input_file_name().alias("f")).groupBy("date")
+             .agg(F.sort_array(F.collect_set("f"))).collect()}
+    assert after[d("2024-03-01")] == before[d("2024-03-01")]
+    assert after[d("2024-03-02")] != before[d("2024-03-02")]
+    fresh = Warehouse(spark, scratch)
+    incremental_refresh(fresh, grown)
+    assert _snapshot(built) == _snapshot(fresh)
+    assert ("1-01", 11) in rows(built.read("fact_station_statement").select("station_id", "bicycle_docks_available"))
