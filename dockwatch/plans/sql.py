@@ -73,3 +73,29 @@ SELECT table_name, CAST(duplicate_keys AS BIGINT) AS duplicate_keys,
        duplicate_keys = 0 AND excess_rows = 0 AND null_required_rows = 0 AS passes
 FROM summary
 """
+
+LAND_STATION_FEEDS = """
+WITH chunks AS (
+    SELECT * FROM feed_documents WHERE feed_name IN (SELECT feed_name FROM networks)
+), fetches AS (
+    SELECT feed_name, load_date, fetched_at,
+           bool_or(http_status <> 200 OR body IS NULL OR trim(body, ' \t\n\r') = '') AS failed
+    FROM chunks GROUP BY feed_name, load_date, fetched_at
+), latest AS (
+    SELECT * FROM fetches
+    QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY feed_name, load_date)
+), kept AS (
+    SELECT c.feed_name AS nom, c.load_date AS date, c.doc_id, c.body AS data
+    FROM chunks c JOIN latest l USING (feed_name, load_date, fetched_at)
+    WHERE NOT l.failed AND json_valid(c.body) AND ltrim(c.body, ' \t\n\r') LIKE '[%'
+), failed AS (
+    SELECT feed_name AS nom, load_date AS date, CAST(NULL AS BIGINT) AS doc_id, '[]' AS data
+    FROM latest WHERE failed
+), missing AS (
+    SELECT n.feed_name AS nom, d.load_date AS date, CAST(NULL AS BIGINT) AS doc_id, '[]' AS data
+    FROM (SELECT DISTINCT feed_name FROM networks) n
+    JOIN (SELECT DISTINCT load_date FROM chunks) d ON TRUE
+    WHERE NOT EXISTS (SELECT 1 FROM chunks c WHERE c.feed_name = n.feed_name AND c.load_date = d.load_date)
+)
+SELECT * FROM kept UNION ALL SELECT * FROM failed UNION ALL SELECT * FROM missing
+"""

@@ -91,6 +91,7 @@ ORACLE = {
     "latest_station_snapshot": (queries.latest_station_snapshot, sql.LATEST_STATION_SNAPSHOT),
     "history_high_water_marks": (queries.history_high_water_marks, sql.HISTORY_HIGH_WATER_MARKS),
     "check_primary_key": (queries.check_primary_key, sql.PRIMARY_KEY_SUMMARY),
+    "land_station_feeds": (queries.land_station_feeds_query, sql.LAND_STATION_FEEDS),
 }
 
 
