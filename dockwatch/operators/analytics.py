@@ -7,7 +7,7 @@ city or station from overloading one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Cities shown by the free-dock view (compared lower-cased, untrimmed).
@@ -125,3 +125,36 @@ def history_high_water_marks(histories: dict[str, DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def station_churn_by_day(station_history: DataFrame) -> DataFrame:
+    """Per feed (station id prefix) and history day: stations present, appeared and vanished.
+
+    A station appears on a day when it is present then but not on the
+    previous day of the history, and vanishes when it was present on the
+    previous day but not on that day. The first day has no previous day, so
+    nothing appears or vanishes on it. Repeated rows count once.
+    """
+    present = (station_history.where(F.col("id").isNotNull())
+               .select("id", "created_date").distinct()
+               .withColumn("feed", F.substring_index(F.col("id"), "-", 1)))
+    # One row per history day, so this window holds only the day list.
+    days = station_history.select("created_date").distinct()
+    previous = days.select("created_date",
+                           F.lag("created_date").over(Window.orderBy("created_date")).alias("previous_day"))
+    today = present.join(previous, "created_date")
+    before = present.select("id", F.col("created_date").alias("previous_day"))
+    appeared = (today.where(F.col("previous_day").isNotNull())
+                .join(before, ["id", "previous_day"], "left_anti")
+                .groupBy("created_date", "feed").agg(F.count(F.lit(1)).alias("appeared")))
+    carried = before.join(previous.where(F.col("previous_day").isNotNull()), "previous_day")
+    vanished = (carried.join(present.select("id", "created_date"), ["id", "created_date"], "left_anti")
+                .withColumn("feed", F.substring_index(F.col("id"), "-", 1))
+                .groupBy("created_date", "feed").agg(F.count(F.lit(1)).alias("vanished")))
+    stations = present.groupBy("created_date", "feed").agg(F.count(F.lit(1)).alias("stations"))
+    return (stations.join(appeared, ["created_date", "feed"], "full")
+            .join(vanished, ["created_date", "feed"], "full")
+            .select("created_date", F.col("feed").alias("id_prefix"),
+                    F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations"),
+                    F.coalesce("appeared", F.lit(0)).cast("bigint").alias("appeared"),
+                    F.coalesce("vanished", F.lit(0)).cast("bigint").alias("vanished")))

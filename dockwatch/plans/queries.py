@@ -306,6 +306,10 @@ def daily_free_docks_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
                                               wh.read("consolidate_station"))
 
 
+def station_churn_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.station_churn_by_day(history_warehouse(spark, data_dir).read("consolidate_station"))
+
+
 def daily_capacity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_capacity_by_city(history_warehouse(spark, data_dir).read("consolidate_station"))
 
