@@ -60,11 +60,12 @@ def find_repeated_tuples(df: DataFrame, table_name: str, cols: list[str]) -> Dat
 
 
 def primary_key_summary(df: DataFrame, table_name: str, keys: list[str],
-                        required: list[str]) -> DataFrame:
+                        required: list[str], collect_days: str | None = None) -> DataFrame:
     """One row: repeated key tuples, rows beyond the first, rows with NULL required values.
 
     Computed with one grouping on the key; the map-side partial aggregation
-    keeps a hot key from landing whole in one task.
+    keeps a hot key from landing whole in one task. ``collect_days`` names a
+    date key column whose distinct values are returned as ``days``.
     """
     key_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in keys])
     req_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
@@ -73,15 +74,18 @@ def primary_key_summary(df: DataFrame, table_name: str, keys: list[str],
         F.count_if(req_null).alias("null_rows"),
     ).withColumn("key_has_null", key_null)
     repeated = (F.col("n") > 1) & ~F.col("key_has_null")
+    extra = [F.collect_set(collect_days).alias("days")] if collect_days else []
     return per_key.agg(
         F.count_if(repeated).alias("duplicate_keys"),
         F.coalesce(F.sum(F.when(repeated, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("excess_rows"),
         F.coalesce(F.sum("null_rows"), F.lit(0)).cast("bigint").alias("null_required_rows"),
+        *extra,
     ).select(
         F.lit(table_name).alias("table_name"),
         "duplicate_keys", "excess_rows", "null_required_rows",
         ((F.col("duplicate_keys") == 0) & (F.col("excess_rows") == 0)
          & (F.col("null_required_rows") == 0)).alias("passes"),
+        *(["days"] if collect_days else []),
     )
 
 
@@ -95,6 +99,20 @@ def find_missing_references(fact: DataFrame, dim_station: DataFrame, dim_city: D
     return no_station.unionByName(no_city)
 
 
+def checked_days(df: DataFrame, table_name: str, keys: list[str], required: list[str],
+                 day: str, strict: bool = True) -> set:
+    """Distinct values of the ``day`` key column, from the same pass as the key check.
+
+    Raises :class:`DataQualityError` when ``strict`` and the check fails.
+    """
+    summary = primary_key_summary(df, table_name, keys, required, collect_days=day).first()
+    if strict and not summary["passes"]:
+        raise DataQualityError(
+            f"{table_name}: {summary['duplicate_keys']} repeated keys ({summary['excess_rows']} extra rows) "
+            f"on {keys}, {summary['null_required_rows']} rows with NULL in {required}")
+    return set(summary["days"] or [])
+
+
 def writable_fault(df: DataFrame, table_name: str, keys: list[str], required: list[str]) -> str | None:
     """Why ``df`` may not be written (repeated keys, NULL required values), or None."""
     row = primary_key_summary(df, table_name, keys, required).first()

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from dockwatch import schemas
 from dockwatch.operators.lookup import fill_city_codes, lookup_rows
 from dockwatch.operators.merge import high_water_mark, merge_by_key
-from dockwatch.operators.quality import DataQualityError, writable_fault
+from dockwatch.operators.quality import DataQualityError, checked_days, writable_fault
 from dockwatch.operators.quality import assert_references as _assert_references
 from dockwatch.operators.quality import assert_writable as _assert_writable
 from dockwatch.operators.staging import STG_READING_COLUMNS, STG_STATION_COLUMNS, station_records, stg_city
@@ -54,10 +54,6 @@ def newest_after_runs(days: list[dt.date], mark: dt.date, staged_days: set[dt.da
     return after
 
 
-def _distinct_days(df: DataFrame, column: str = "created_date") -> set[dt.date]:
-    return {r[0] for r in df.select(column).distinct().collect()}
-
-
 def _in(column: str, days) -> F.Column:
     return F.col(column).isin(sorted(days)) if days else F.lit(False)
 
@@ -87,10 +83,6 @@ def _write_history(wh: Warehouse, table: str, old: DataFrame, staged: DataFrame,
     wh.replace_partitions(table, merge_by_key(replaced, staged, keys))
 
 
-def _skip(*args, **kwargs) -> None:
-    return None
-
-
 @dataclass(frozen=True)
 class RunMarks:
     """Per run day, the newest day of each history after that run."""
@@ -118,7 +110,6 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: b
 def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
                     strict: bool = True) -> RunMarks | None:
     """Merge the runs of ``days`` into the three histories; None when there is no day."""
-    assert_writable = _assert_writable if strict else _skip
     days = sorted(set(days))
     if not days:
         return None
@@ -134,8 +125,7 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
 
     # Communes.
     staged_city = stg_city(raw.where(_in("date", city_taken))).persist(StorageLevel.MEMORY_AND_DISK)
-    assert_writable(staged_city, CITY, *schemas.KEYS[CITY])
-    city_days = _distinct_days(staged_city)
+    city_days = checked_days(staged_city, CITY, *schemas.KEYS[CITY], "created_date", strict)
     nc = newest_after_runs(days, mc, city_days)
     # Runs before the mark day see its stored snapshot, which the commune merge may rewrite.
     early_city = {nc[d] for d in days if nc[d] > d and nc[d] in city_days}
@@ -167,8 +157,7 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
     stations = (fill_city_codes(stations, lookup, ["lookup_date", "early"])
                 .select(*schemas.columns(schemas.STATION_HISTORY))
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    assert_writable(stations, STATION, *schemas.KEYS[STATION])
-    station_days = _distinct_days(stations)
+    station_days = checked_days(stations, STATION, *schemas.KEYS[STATION], "created_date", strict)
     ns = newest_after_runs(days, ms, station_days)
     early_station = {ns[d] for d in days if ns[d] > d and ns[d] in station_days}
     if early_station and strict:
@@ -180,8 +169,7 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
 
     readings = (records.where(_in("created_date", reading_taken)).select(*STG_READING_COLUMNS)
                 .withColumnRenamed("id", "station_id").persist(StorageLevel.MEMORY_AND_DISK))
-    assert_writable(readings, READING, *schemas.KEYS[READING])
-    reading_days = _distinct_days(readings)
+    reading_days = checked_days(readings, READING, *schemas.KEYS[READING], "created_date", strict)
     nr = newest_after_runs(days, mr, reading_days)
     _write_history(wh, READING, reading0, readings, reading_days)
     readings.unpersist()

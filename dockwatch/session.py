@@ -26,7 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     return chosen.rstrip("/")
 
 
+# Version of the warehouse storage layout; a new layout never reuses older tables.
+LAYOUT = 3
+
+
 def warehouse_root(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """A warehouse folder for one input folder and one purpose."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/dockwatch/{digest}/{purpose}"
+    return f"{shared_dir(spark)}/dockwatch-layout{LAYOUT}/{digest}/{purpose}"
