@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.llm.embeddings import near_vectors
 from dockwatch.llm.licenses import find_licenses
 from dockwatch.llm.mixing import mix_sources, sized
 from dockwatch.llm.quality import judge_documents
+from dockwatch.llm.simhash import fingerprints, near_duplicate_groups
 from dockwatch.llm.storage import stored
 from dockwatch.llm.urls import apply_url_rules
 
@@ -41,3 +43,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of the sources takes of every document."""
     docs = stored(sized(table(spark, folder, "documents").select("doc_id", "source", "text")).drop("text"))
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: four-word shingles, fingerprints up to 4 bits apart."""
+    docs = stored(table(spark, folder, "documents").select("doc_id", fingerprints(F.col("text"), shingle=4).alias("print")))
+    return near_duplicate_groups(docs, distance=4).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embedding vectors with a cosine of 0.9 or more."""
+    return near_vectors(table(spark, folder, "embeddings"), cosine=0.9)
