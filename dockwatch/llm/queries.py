@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.llm.embeddings import near_vectors
+from dockwatch.llm.language import identify_languages
 from dockwatch.llm.licenses import find_licenses
 from dockwatch.llm.mixing import mix_sources, sized
+from dockwatch.llm.packing import pack_documents
+from dockwatch.llm.pages import main_texts
 from dockwatch.llm.quality import judge_documents
 from dockwatch.llm.simhash import fingerprints, near_duplicate_groups
 from dockwatch.llm.storage import stored
+from dockwatch.llm.toxicity import fit_toxicity, score_toxicity
 from dockwatch.llm.urls import apply_url_rules
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -20,6 +24,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(parts: int) -> Column:
+    """A document's part of ``parts`` by its id, for held-out accuracy; NULL without an id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in every document."""
     return find_licenses(table(spark, folder, "documents"))
@@ -55,3 +64,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embedding vectors with a cosine of 0.9 or more."""
     return near_vectors(table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences of 2048."""
+    return pack_documents(table(spark, folder, "documents"), length=2048)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four of five labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs.select("doc_id", "text"), docs.where(fold(5) != 0).select("text", "lang"))
+    return found.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_texts(table(spark, folder, "pages"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two of three labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, table(spark, folder, "labels").where(fold(3) != 1).select("doc_id", "toxic"))
+    return score_toxicity(docs, model).select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
