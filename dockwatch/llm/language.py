@@ -121,12 +121,12 @@ class LanguageModels:
 
     def cross_entropies(self, texts: pd.Series, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mean surprise per character of each text in each language, and each text's characters."""
-        found = [letters(text, codes) for text in texts]
-        sizes = np.array([len(one) - 1 for one in found])
-        means = np.zeros((len(found), len(self.languages)))
-        for row, one in enumerate(found):
-            if len(one) > 1:
-                means[row] = self.surprise(grams(one)).mean(axis=0)
+        sizes, means = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.languages)))
+        for row, text in enumerate(texts):  # one text in memory at a time
+            found = letters(text, codes)
+            sizes[row] = len(found) - 1
+            if sizes[row]:
+                means[row] = self.surprise(grams(found)).mean(axis=0)
         return means, sizes
 
 
