@@ -36,9 +36,10 @@ def total_capacity_by_city(dim_station: DataFrame, fact: DataFrame, dim_city: Da
     """Capacity of stations with a current reading, per commune name (namesakes merged)."""
     stations = dim_station.select(F.col("id").alias("station_id"), "capacity")
     cities = dim_city.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"))
-    return (fact.select("station_id", "city_id")
-            .join(stations, "station_id", "inner")
-            .join(cities, "city_id", "inner")
+    # Summed per commune first, so that a commune with many stations joins as one row.
+    per_city = (fact.select("station_id", "city_id").join(stations, "station_id", "inner")
+                .groupBy("city_id").agg(F.sum("capacity").alias("capacity")))
+    return (per_city.join(cities, "city_id", "inner")
             .groupBy("city_name")
             .agg(F.sum("capacity").cast("bigint").alias("total_capacity")))
 

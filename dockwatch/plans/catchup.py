@@ -24,6 +24,7 @@ concerned is written.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from dataclasses import dataclass
 
@@ -39,7 +40,7 @@ from dockwatch.operators.quality import DataQualityError, checked_days, writable
 from dockwatch.operators.quality import assert_references as _assert_references
 from dockwatch.operators.quality import assert_writable as _assert_writable
 from dockwatch.operators.staging import STG_READING_COLUMNS, STG_STATION_COLUMNS, station_records, stg_city
-from dockwatch.plans.warehouse import RAW, Warehouse
+from dockwatch.plans.warehouse import COMMUNE_BASE, RAW, STAR, PendingRuns, Warehouse
 
 CITY, STATION, READING = "consolidate_city", "consolidate_station", "consolidate_station_statement"
 
@@ -107,6 +108,37 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: b
         apply_star(wh, marks, strict=strict)
 
 
+def _started(wh: Warehouse, days: list[dt.date], strict: bool) -> PendingRuns:
+    """The stored state from which runs not yet in the star begin, these days included.
+
+    Written before the first history changes. After a stop, the histories may
+    have moved on, so the runs are applied again from the marks, communes and
+    star snapshots of that state; applying them twice changes nothing.
+    """
+    runs = wh.pending()
+    if runs is not None:
+        wh.return_to(runs.versions)
+        runs = dataclasses.replace(runs, days=sorted({*runs.days, *days}))
+    else:
+        marks = {table: high_water_mark(wh.read(table), "created_date") for table in (CITY, STATION, READING)}
+
+        def fault(table: str, dimension: str) -> str | None:
+            """Only runs before the mark read the stored rows of that day."""
+            if not strict or days[0] >= marks[table]:
+                return None
+            stored = wh.read(table).where(F.col("created_date") == F.lit(marks[table])).select("id", "created_date")
+            return writable_fault(stored, dimension, ["id", "created_date"], ["id"])
+
+        wh.create(COMMUNE_BASE)
+        wh.reset(COMMUNE_BASE)
+        wh.replace_partitions(COMMUNE_BASE, wh.read(CITY).where(F.col("created_date") == F.lit(marks[CITY])))
+        versions = {table: wh.current_version(table) for table in STAR if wh.exists(table)}
+        runs = PendingRuns(days, marks[CITY], marks[STATION], marks[READING], fault(CITY, "dim_city"), fault(STATION, "dim_station"),
+                           {table: version for table, version in versions.items() if version is not None})
+    wh.set_pending(runs)
+    return runs
+
+
 def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
                     strict: bool = True) -> RunMarks | None:
     """Merge the runs of ``days`` into the three histories; None when there is no day."""
@@ -114,11 +146,11 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
     if not days:
         return None
     spark = wh.spark
-    raw = wh.read(RAW).where(_in("date", days))
     city0, station0, reading0 = wh.read(CITY), wh.read(STATION), wh.read(READING)
-    mc = high_water_mark(city0, "created_date")
-    ms = high_water_mark(station0, "created_date")
-    mr = high_water_mark(reading0, "created_date")
+    start = _started(wh, days, strict)
+    days, mc, ms, mr = start.days, start.city_mark, start.station_mark, start.reading_mark
+    raw = wh.read(RAW).where(_in("date", days))
+    commune_base = wh.read(COMMUNE_BASE)
     city_taken = [d for d in days if d >= mc]
     station_taken = [d for d in days if d >= ms]
     reading_taken = [d for d in days if d >= mr]
@@ -131,13 +163,11 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
     early_city = {nc[d] for d in days if nc[d] > d and nc[d] in city_days}
     faults = []
     if early_city and strict:
-        early_snap = city0.where(_in("created_date", early_city))
-        faults.append(writable_fault(early_snap.select("id", "created_date"), "dim_city",
-                                     ["id", "created_date"], ["id"]))
+        faults.append(start.city_fault)
     early_lookup_days = {nc[d] for d in station_taken if nc[d] > d and nc[d] in city_days}
     early_lookup = None
     if early_lookup_days:
-        early_lookup = (lookup_rows(city0.where(_in("created_date", early_lookup_days)), networks)
+        early_lookup = (lookup_rows(commune_base.where(_in("created_date", early_lookup_days)), networks)
                         .withColumn("early", F.lit(True)).checkpoint())
     _write_history(wh, CITY, city0, staged_city, city_days)
     staged_city.unpersist()
@@ -161,9 +191,7 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
     ns = newest_after_runs(days, ms, station_days)
     early_station = {ns[d] for d in days if ns[d] > d and ns[d] in station_days}
     if early_station and strict:
-        early_snap = station0.where(_in("created_date", early_station))
-        faults.append(writable_fault(early_snap.select("id", "created_date"), "dim_station",
-                                     ["id", "created_date"], ["id"]))
+        faults.append(start.station_fault)
     _write_history(wh, STATION, station0, stations, station_days)
     stations.unpersist()
 
@@ -209,12 +237,11 @@ def apply_star(wh: Warehouse, marks: RunMarks, *, strict: bool = True) -> None:
     _upsert_dimension(wh, "dim_station", wh.read(STATION), set(ns.values()),
                       schemas.columns(schemas.DIM_STATION), strict)
 
-    # Each newest-reading day, with the commune snapshot its last run had merged.
-    last_run = {}
-    for day in days:
-        last_run[nr[day]] = day
-    r_map = _day_table(wh.spark, [(r, nc[d]) for r, d in last_run.items()], ["created_date", "known_by"])
-    reading_days = set(last_run)
+    # Each newest-reading day, with the commune snapshot merged by the first run that
+    # loads it: a commune unknown then stops that run. Without gates the last run counts.
+    runs = {nr[day]: day for day in (reversed(days) if strict else days)}
+    r_map = _day_table(wh.spark, [(r, nc[d]) for r, d in runs.items()], ["created_date", "known_by"])
+    reading_days = set(runs)
     readings = wh.read(READING).where(_in("created_date", reading_days))
     stations = (wh.read(STATION).where(_in("created_date", reading_days))
                 .select(F.col("id").alias("station_id"), "created_date", "city_code"))
@@ -233,5 +260,6 @@ def apply_star(wh: Warehouse, marks: RunMarks, *, strict: bool = True) -> None:
             _assert_references(latest, wh.read("dim_station"), wh.read("dim_city"))
         wh.publish("fact_station_statement",
                    merge_by_key(wh.read("fact_station_statement"), latest, ["station_id"]))
+        wh.set_pending(None)
     finally:
         candidates.unpersist()

@@ -74,17 +74,19 @@ def refused_chunks(inputs: FeedInputs) -> DataFrame:
 def feed_day_fingerprints(inputs: FeedInputs) -> DataFrame:
     """One row per landable feed-day: its chunk count and an order-free fingerprint.
 
-    Computed from chunk keys only (no payload is read): any added, replaced
-    or re-fetched chunk changes the fingerprint of its feed-day.
+    Any added, replaced, re-fetched or corrected chunk changes the fingerprint
+    of its feed-day. A change of the configured feeds changes all of them,
+    since a configured feed without a fetch gets an empty payload.
     """
     feeds = inputs.networks.select("feed_name")
-    keys = ["feed_name", "load_date", "doc_id", "fetched_at", "http_status"]
+    listed = feeds.distinct().agg(F.coalesce(F.bit_xor(F.xxhash64("feed_name")), F.lit(0))).first()[0]
+    keys = ["feed_name", "load_date", "doc_id", "fetched_at", "http_status", "body"]
     chunks = (inputs.feed_documents.join(feeds, "feed_name", "left_semi").select(*keys)
               .unionByName(inputs.commune_documents.withColumn("feed_name", F.lit(COMMUNE_FEED))
                            .select(*keys)))
     return chunks.groupBy("feed_name", "load_date").agg(
         F.count(F.lit(1)).alias("chunks"),
-        F.bit_xor(F.xxhash64("doc_id", "fetched_at", "http_status")).alias("fingerprint"))
+        F.bit_xor(F.xxhash64("doc_id", "fetched_at", "http_status", "body")).bitwiseXOR(F.lit(listed)).alias("fingerprint"))
 
 
 def _replace_days(wh: Warehouse, table: str, rows: DataFrame, column: str, dates: list[dt.date],
@@ -105,8 +107,7 @@ def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None, *, force
     """Write the landed rows (of one load date, or all) into the raw table.
 
     Only load dates whose feed-day fingerprints differ from the landing log
-    are landed again (``force=True`` lands every date, as needed after a
-    change of ``networks``). A landed date is rewritten whole, so each of its
+    are landed again (``force=True`` lands every date). A landed date is rewritten whole, so each of its
     feed-days replaces the stored one. Refused chunks go to the quarantine
     table. The log is written last, so an interrupted landing is redone.
     """
@@ -174,9 +175,9 @@ def full_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
 
     Stored history is dropped: the histories become that day's staged rows,
     the dimensions their attributes, and the fact that day's readings of
-    stations staged the same day. Returns the rebuilt fact.
+    stations staged the same day. All of it is built and checked beside the
+    stored tables, which stay as they are if a check fails. Returns the rebuilt fact.
     """
-    existing = [t for t in HISTORY_TABLES + STAR_TABLES if wh.exists(t)]
     prepare(wh, inputs, seed=False)
     newest = newest_fetch_day(inputs)
     if newest is not None:
@@ -186,10 +187,11 @@ def full_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
             land(wh, inputs)
             days = landed_days(wh)
             newest = days[-1] if days else None
-    for table in existing:
-        wh.reset(table)
+    draft = wh.draft()
     if newest is not None:
-        catch_up(wh, inputs.networks, [newest])
+        catch_up(draft, inputs.networks, [newest])
+    wh.set_pending(None)
+    wh.adopt(draft, HISTORY_TABLES + STAR_TABLES)
     return wh.read("fact_station_statement")
 
 
@@ -197,13 +199,14 @@ def backfill_from_raw(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
     """Rebuild the commune, station and reading histories from every landed day, oldest first.
 
     The histories start empty, so each day's history is that day's staged
-    rows, stations resolved against the newest commune day landed by then.
+    rows, stations resolved against the newest commune day landed by then. The
+    stored histories are replaced only once the new ones passed their checks.
     Returns the station history.
     """
-    existing = [t for t in HISTORY_TABLES if wh.exists(t)]
     prepare(wh, inputs, seed=False)
     land(wh, inputs)
-    for table in existing:
-        wh.reset(table)
-    catch_up(wh, inputs.networks, landed_days(wh), star=False)
+    draft = wh.draft()
+    catch_up(draft, inputs.networks, landed_days(wh), star=False)
+    wh.set_pending(None)
+    wh.adopt(draft, HISTORY_TABLES)
     return wh.read("consolidate_station")

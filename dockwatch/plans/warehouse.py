@@ -10,6 +10,8 @@
 * ``consolidate_city``, ``consolidate_station``,
   ``consolidate_station_statement`` — daily histories partitioned by
   ``created_date``; a run rewrites only the partition of its day.
+* ``pending_runs`` and ``commune_base`` — what a restart needs to finish runs
+  that stopped between the first history and the fact.
 * ``dim_city``, ``dim_station``, ``fact_station_statement`` — star tables
   stored as numbered snapshots (partition ``version``). A write adds the next
   snapshot and never touches the current one, so a rejected or interrupted
@@ -21,6 +23,10 @@ storage shared by the whole cluster.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +50,38 @@ QUARANTINE = "raw_quarantine"
 CHUNKS = "landed_chunks"
 FETCHES = "fetch_register"
 STATION_BASE = "station_base"
+COMMUNE_BASE = "commune_base"
 LANDING_LOG = "landing_log"
 PARTITION_OF = {RAW: "date", QUARANTINE: "load_date", CHUNKS: "load_date", FETCHES: "load_date",
-                STATION_BASE: "created_date", LANDING_LOG: "load_date",
+                STATION_BASE: "created_date", COMMUNE_BASE: "created_date", LANDING_LOG: "load_date",
                 **{t: "created_date" for t in HISTORIES},
                 **{t: "version" for t in STAR}}
 SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, CHUNKS: schemas.CHUNKS,
-             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY,
+             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY, COMMUNE_BASE: schemas.CITY_HISTORY,
              LANDING_LOG: schemas.LANDING_LOG, **HISTORIES, **STAR}
 
 
+PENDING = T.StructType([
+    T.StructField("days", T.ArrayType(T.DateType())),
+    *[T.StructField(name, T.DateType()) for name in ("city_mark", "station_mark", "reading_mark")],
+    *[T.StructField(name, T.StringType()) for name in ("city_fault", "station_fault")],
+    T.StructField("versions", T.MapType(T.StringType(), T.IntegerType())),
+])
+
+
+@dataclasses.dataclass(frozen=True)
+class PendingRuns:
+    """Run days, each history's newest day before them, faults of those days' stored rows, and the star's snapshots."""
+
+    days: list[dt.date]
+    city_mark: dt.date
+    station_mark: dt.date
+    reading_mark: dt.date
+    city_fault: str | None
+    station_fault: str | None
+    versions: dict[str, int]
+
+
 def _storage_schema(table: str) -> T.StructType:
     """Columns as stored: data columns, then the partition column."""
     part = PARTITION_OF[table]
@@ -70,9 +98,49 @@ class Warehouse:
         self.root = root.rstrip("/")
         # Current snapshot number per star table, as this object last read or wrote it.
         self._versions: dict[str, int | None] = {}
+        # Tables that live in another warehouse.
+        self._borrowed: dict[str, str] = {}
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return self._borrowed.get(table, f"{self.root}/{table}")
+
+    def draft(self) -> Warehouse:
+        """An empty warehouse beside this one that reads the same landed documents.
+
+        A rebuild happens there, so that a refused one leaves this warehouse as it was.
+        """
+        other = Warehouse(self.spark, f"{self.root}/_draft/{uuid.uuid4().hex}")
+        other._borrowed = {RAW: self.path(RAW)}
+        for table in (*HISTORIES, *STAR):
+            other.create(table)
+        return other
+
+    def adopt(self, other: Warehouse, tables) -> None:
+        """Take over the content of ``tables`` from a draft, and empty the draft."""
+        for table in tables:
+            if table in STAR:
+                self.publish(table, other.read(table))
+            else:
+                self._write(table, other.read(table), "static")
+        for table in (*HISTORIES, *STAR):
+            other._write(table, self.spark.createDataFrame([], _storage_schema(table)), "static")
+
+    def pending(self) -> PendingRuns | None:
+        """The runs that were started and have not reached the fact yet."""
+        try:
+            row = self.spark.read.schema(PENDING).parquet(self.path("pending_runs")).first()
+        except AnalysisException:
+            return None
+        return PendingRuns(**row.asDict()) if row else None
+
+    def set_pending(self, runs: PendingRuns | None) -> None:
+        """Store what a restart needs to finish the runs; None when they are finished."""
+        rows = [dataclasses.astuple(runs)] if runs else []
+        self.spark.createDataFrame(rows, PENDING).coalesce(1).write.mode("overwrite").parquet(self.path("pending_runs"))
+
+    def return_to(self, versions: dict[str, int]) -> None:
+        """Make older snapshots of star tables the current ones; the next write replaces the later ones."""
+        self._versions.update(versions)
 
     def exists(self, table: str) -> bool:
         try:
@@ -92,10 +160,10 @@ class Warehouse:
         self._versions.pop(table, None)
         self._write(table, initial)
 
-    def _write(self, table: str, df: DataFrame) -> None:
+    def _write(self, table: str, df: DataFrame, overwrite: str = "dynamic") -> None:
         cols = [f.name for f in _storage_schema(table).fields]
         (df.select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+         .option("partitionOverwriteMode", overwrite)
          .partitionBy(PARTITION_OF[table])
          .parquet(self.path(table)))
 
@@ -142,11 +210,7 @@ class Warehouse:
         if table in STAR:
             self.publish(table, empty.drop("version"))
             return
-        cols = [f.name for f in _storage_schema(table).fields]
-        (empty.select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static")
-         .partitionBy(PARTITION_OF[table])
-         .parquet(self.path(table)))
+        self._write(table, empty, "static")
 
     def publish(self, table: str, df: DataFrame) -> int:
         """Store ``df`` as the next snapshot of a star table; returns its number."""

@@ -214,3 +214,71 @@ def test_rerun_lands_only_changed_days(spark, scratch, built):
     incremental_refresh(fresh, grown)
     assert _snapshot(built) == _snapshot(fresh)
     assert ("1-01", 11) in rows(built.read("fact_station_statement").select("station_id", "bicycle_docks_available"))
+
+
+def test_refused_rebuild_keeps_every_table(spark, scratch):
+    inp = _scenario(spark)
+    wh = Warehouse(spark, scratch)
+    incremental_refresh(wh, inp)
+    before = _snapshot(wh)
+    # The newest day has no communes, so its stations can't be resolved.
+    with pytest.raises(DataQualityError, match="fact_station_statement"):
+        full_refresh(wh, inp)
+    assert _snapshot(wh) == before == _snapshot(Warehouse(spark, scratch))
+    # Made-up chunk that repeats a station.
+    double = spark.createDataFrame([(50, PARIS, d("2024-03-04"), ts("2024-03-04 10:00:00"), 200, 0, body(paris_record("01"), paris_record("01")))],
+                                   inp.feed_documents.schema)
+    with pytest.raises(DataQualityError, match="consolidate_station"):
+        backfill_from_raw(wh, inp.__class__(**{**inp.__dict__, "feed_documents": inp.feed_documents.unionByName(double)}))
+    assert _snapshot(wh) == before
+
+
+@pytest.mark.parametrize("stop_after", range(6))
+def test_stop_after_any_table_is_made_up_for(spark, scratch, built_once, monkeypatch, stop_after):
+    inp, expected = built_once
+    wh, writes = Warehouse(spark, scratch), []
+    prepare(wh, inp)
+    land(wh, inp)
+
+    def stopping(name):
+        real = getattr(Warehouse, name)
+
+        def write(self, table, *rest):
+            if table in TABLES:
+                if len(writes) == stop_after:
+                    raise KeyboardInterrupt
+                writes.append(table)
+            return real(self, table, *rest)
+        return write
+
+    with monkeypatch.context() as patched:
+        for name in ("replace_partitions", "publish"):
+            patched.setattr(Warehouse, name, stopping(name))
+        with pytest.raises(KeyboardInterrupt):
+            catch_up(wh, inp.networks, landed_days(wh))
+    again = Warehouse(spark, scratch)
+    catch_up(again, inp.networks, landed_days(again)[:1], star=False)  # a history job in between changes nothing
+    resumed = Warehouse(spark, scratch)
+    incremental_refresh(resumed, inp)
+    assert _snapshot(resumed) == expected and resumed.pending() is None
+
+
+@pytest.fixture(scope="module")
+def built_once(spark, tmp_path_factory):
+    inp = _scenario(spark)
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("once")))
+    incremental_refresh(wh, inp)
+    return inp, _snapshot(wh)
+
+
+def test_corrected_body_and_added_feed_are_landed(spark, scratch):
+    inp = _scenario(spark)
+    wh = Warehouse(spark, scratch)
+    few = inp.__class__(**{**inp.__dict__, "networks": inp.networks.where("network_id <> 4")})
+    prepare(wh, few)
+    land(wh, few)
+    corrected = inp.feed_documents.withColumn("body", F.when(F.col("doc_id") == 4, F.lit(body(paris_record("01"), paris_record("05")))).otherwise(F.col("body")))
+    land(wh, inp.__class__(**{**inp.__dict__, "feed_documents": corrected}))
+    raw = wh.read("staging_raw")
+    assert raw.where("doc_id = 4").select(F.json_array_length("data")).first()[0] == 2
+    assert raw.where(F.col("nom") == STRAS).count() == 3
