@@ -13,7 +13,7 @@ from dockwatch.llm.language import identify_languages
 from dockwatch.llm.mixing import mix_sources, sized
 from dockwatch.llm.packing import pack_documents
 from dockwatch.llm.quality import judge_documents
-from dockwatch.llm.simhash import fingerprints, near_duplicate_groups
+from dockwatch.llm.simhash import fingerprints, first_of_each_group
 from dockwatch.llm.storage import stored
 
 
@@ -35,8 +35,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near duplicates; one row of it if it is repeated."""
     prints = stored(with_row(docs, "doc_id", "text").withColumn("print", fingerprints(F.col("text"), shingle=4)).drop("text"))
-    firsts = near_duplicate_groups(prints, distance=4).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return firsts.select("component", "row").dropDuplicates(["component"]).select("row.*")
+    return first_of_each_group(prints, distance=4).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -71,16 +71,8 @@ def spanning_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, distance: int = 4, block: int = BLOCK) -> DataFrame:
-    """Add ``component_id`` and ``component`` to documents with ``doc_id`` and ``print``.
-
-    Two documents are linked if their fingerprints differ in at most
-    ``distance`` bits. ``component_id`` is the smallest id reachable over
-    links; ``component`` is a number unique to the group, also where ids
-    repeat or are NULL. Texts without words share the fingerprint 0. Equal
-    fingerprints are compared once, whatever the number of copies; tasks compare
-    at most two blocks of about ``block`` fingerprints.
-    """
+def print_groups(docs: DataFrame, distance: int, block: int) -> DataFrame:
+    """Each different fingerprint with its group, the group's smallest id and a fingerprint that has it."""
     distinct = stored(docs.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     masks = F.array(*[F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long") for mask in covering_masks(distance)])
     buckets = distinct.select("print", F.posexplode(masks).alias("table", "mask")).select(
@@ -92,8 +84,36 @@ def near_duplicate_groups(docs: DataFrame, distance: int = 4, block: int = BLOCK
                 yield pd.DataFrame(found, columns=["a", "b"])
 
     links = met_in_blocks(buckets, "print", block).select("bucket", "part", "print").mapInPandas(link, "a long, b long")
-    groups = distinct.join(components(links), distinct["print"] == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component"))
-    firsts = stored(groups.where("component is not null").groupBy("component").agg(F.min("first_id").alias("component_id")))
-    members = stored(groups.select(F.col("print").alias("_print"), "component").join(firsts, "component"))
+    groups = stored(distinct.join(components(links), distinct["print"] == F.col("node"), "left").select(
+        "print", "first_id", F.coalesce("component", "print").alias("component")))
+    first = F.min(F.struct(F.col("first_id").isNull().alias("none"), "first_id", "print"))
+    firsts = stored(groups.groupBy("component").agg(first.alias("first")))
+    return stored(groups.select("print", "component").join(firsts, "component").select(
+        F.col("print").alias("_print"), "component", F.col("first.first_id").alias("component_id"), F.col("first.print").alias("_first")))
+
+
+def near_duplicate_groups(docs: DataFrame, distance: int = 4, block: int = BLOCK) -> DataFrame:
+    """Add ``component_id`` and ``component`` to documents with ``doc_id`` and ``print``.
+
+    Two documents are linked if their fingerprints differ in at most
+    ``distance`` bits. ``component_id`` is the smallest id reachable over
+    links; ``component`` is a number unique to the group, also where ids
+    repeat or are NULL. Texts without words share the fingerprint 0. Equal
+    fingerprints are compared once, whatever the number of copies; tasks compare
+    at most two blocks of about ``block`` fingerprints.
+    """
+    members = print_groups(docs, distance, block).drop("_first")
     return docs.drop("component", "component_id").join(members, docs["print"] == members["_print"]).drop("_print")
+
+
+def first_of_each_group(docs: DataFrame, distance: int = 4, block: int = BLOCK) -> DataFrame:
+    """Documents that have the smallest id of their group; of repeated rows one.
+
+    Takes what ``near_duplicate_groups`` takes. Whole rows are shuffled once, by id
+    and fingerprint, so that many copies of a text don't meet in one task.
+    """
+    key = lambda doc_id, own: F.xxhash64(doc_id, own)
+    firsts = print_groups(docs, distance, block).where("_print = _first").select("_print", key("component_id", "_print").alias("_key"))
+    keyed = docs.withColumn("row_key", key("doc_id", "print"))
+    return (keyed.join(firsts, (keyed["row_key"] == firsts["_key"]) & (keyed["print"] == firsts["_print"]), "left_semi")
+            .dropDuplicates(["row_key", "print"]).drop("row_key"))
