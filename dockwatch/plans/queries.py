@@ -315,7 +315,12 @@ def daily_capacity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, wh: Warehouse) -> list[str]:
-    """Publish the four analytics results as temporary views over the current star."""
+    """Publish the four analytics results as temporary views over the current star.
+
+    They are registered again whenever this session publishes a new fact, so
+    reading a view by name always shows the current tables.
+    """
+    Warehouse.followers[wh.root] = lambda current: register_views(spark, current)
     dim_c, dim_s, fact = wh.read("dim_city"), wh.read("dim_station"), wh.read("fact_station_statement")
     frames = {
         "available_emplacement_by_city": analytics.available_emplacement_by_city(dim_c, fact),

@@ -26,6 +26,8 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +95,9 @@ def _storage_schema(table: str) -> T.StructType:
 class Warehouse:
     """Tables of one warehouse under ``root``."""
 
+    #: By root folder: what to call with the warehouse whenever a new fact is published.
+    followers: ClassVar[dict[str, Callable[[Warehouse], object]]] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -218,4 +223,6 @@ class Warehouse:
         version = 0 if current is None else current + 1
         self._write(table, df.withColumn("version", F.lit(version)))
         self._versions[table] = version
+        if table == "fact_station_statement" and self.root in self.followers:
+            self.followers[self.root](self)
         return version
