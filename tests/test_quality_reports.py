@@ -85,6 +85,15 @@ def test_late_fetches_match_brute_force(spark, data_root):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_day_with_only_failed_fetches_can_be_late(spark):
+    docs = [(1, PARIS, d("2024-03-01"), ts("2024-03-01 06:00:00"), 200, 0, body(paris_record("1"))),
+            (2, PARIS, d("2024-02-29"), ts("2024-03-02 06:00:00"), 502, 0, None)]
+    stored = [("1-1", "1", None, None, None, None, None, None, None, d("2024-02-28"), 1)]
+    inp = inputs(spark, docs, [], stored)
+    got = reports.late_fetches(inp.feed_documents, inp.networks, inp.station_days)
+    assert rows(got.select("load_date", "high_water_mark")) == [(d("2024-02-29"), d("2024-03-01"))]
+
+
 ORACLE = {
     "unexpected_feeds": (queries.unexpected_feeds, sql.UNEXPECTED_FEEDS),
     "orphan_readings": (queries.orphan_readings, sql.ORPHAN_READINGS),
