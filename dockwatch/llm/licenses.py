@@ -90,7 +90,7 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], threshol
                  .select("doc_id", "text_key", F.array_intersect(F.array(*[F.lit(word) for word in order]), "found").alias("block"))
                  .where(F.size("block") >= shortest))
     prefixes = sentences.select("*", F.posexplode(F.slice("block", F.lit(1), F.size("block") - shortest + 1)).alias("block_at", "word"))
-    most = 1 + F.least(F.size("notice") - F.col("notice_at"), F.size("block") - F.col("block_at")) - 1
+    most = F.least(F.size("notice") - F.col("notice_at"), F.size("block") - F.col("block_at"))
     shared = F.size(F.array_intersect("notice", "block"))
     return (prefixes.join(index, "word")
             .where((F.size("block") >= F.col("needed")) & (most >= F.col("needed")))
