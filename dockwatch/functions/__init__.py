@@ -8,6 +8,8 @@ from dockwatch.functions.fields import (
     strict_double,
     strict_int,
     text_to_wall_clock,
+    try_epoch_to_wall_clock,
+    try_text_to_wall_clock,
     utc_date,
 )
 from dockwatch.functions.payload import is_blank, is_exact_json, is_json_array, payload_reason
@@ -24,5 +26,7 @@ __all__ = [
     "strict_double",
     "strict_int",
     "text_to_wall_clock",
+    "try_epoch_to_wall_clock",
+    "try_text_to_wall_clock",
     "utc_date",
 ]

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
+# Seconds from 1970 that a timestamp of microseconds can hold.
+_MAX_SECONDS = (2**63 - 1) // 10**6
 
 
 def json_text(record: Column, path: str) -> Column:
@@ -42,9 +44,21 @@ def strict_double(text: Column, field: str) -> Column:
             .otherwise(_fail(field, text).cast("double")))
 
 
+def try_text_to_wall_clock(text: Column) -> Column:
+    """Wall clock written in an ISO timestamp text, any UTC offset dropped; NULL if malformed."""
+    return text.try_cast("timestamp_ntz")
+
+
+def try_epoch_to_wall_clock(text: Column) -> Column:
+    """UTC wall clock of epoch seconds; NULL if malformed or beyond what a timestamp holds."""
+    seconds = text.try_cast("bigint")
+    return F.when(text.rlike(_INTEGER_TEXT) & seconds.between(-_MAX_SECONDS, _MAX_SECONDS),
+                  F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+
+
 def text_to_wall_clock(text: Column, field: str) -> Column:
     """Wall clock written in an ISO timestamp text, any UTC offset dropped."""
-    parsed = text.try_cast("timestamp_ntz")
+    parsed = try_text_to_wall_clock(text)
     return (F.when(text.isNull() | parsed.isNotNull(), parsed)
             .otherwise(_fail(field, text).cast("timestamp_ntz")))
 
@@ -55,10 +69,8 @@ def epoch_to_wall_clock(text: Column, field: str) -> Column:
     Seconds are read as 64-bit values, so readings at or beyond 2**31
     (January 2038) convert correctly.
     """
-    seconds = text.try_cast("bigint")
-    return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-            .when(text.rlike(r"^-?[0-9]+$") & seconds.isNotNull(),
-                  F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    parsed = try_epoch_to_wall_clock(text)
+    return (F.when(text.isNull() | parsed.isNotNull(), parsed)
             .otherwise(_fail(field, text).cast("timestamp_ntz")))
 
 

@@ -128,6 +128,39 @@ def history_high_water_marks(histories: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+VERSIONED = ("code", "name", "city_name", "city_code", "address", "longitude", "latitude", "status", "capacity")
+
+
+def _station_days(station_history: DataFrame) -> DataFrame:
+    """Per station and day, how many differing rows there are, and the attributes of one."""
+    return (station_history.where(F.col("id").isNotNull())
+            .select("id", "created_date", F.struct(*VERSIONED).alias("seen")).distinct()
+            .groupBy("id", "created_date").agg(F.count(F.lit(1)).alias("differing_rows"), F.first("seen").alias("seen")))
+
+
+def conflicting_station_days(station_history: DataFrame) -> DataFrame:
+    """Stations with several differing rows on a day, which versions leave out."""
+    return _station_days(station_history).where("differing_rows > 1").select("id", "created_date", "differing_rows")
+
+
+def station_versions(station_history: DataFrame) -> DataFrame:
+    """Dated versions of every station's attributes, without gaps or overlaps.
+
+    A version starts when any attribute differs from the station's day before
+    in the history, NULL being equal to NULL, and lasts until the next one
+    starts. Days without the station end nothing. Days with conflicting rows
+    are left out.
+    """
+    by_day = Window.partitionBy("id").orderBy("created_date")
+    changed = ~F.lag("seen").over(by_day).eqNullSafe(F.col("seen"))
+    days = _station_days(station_history).where("differing_rows = 1").withColumn("changed", changed.cast("int"))
+    versions = (days.withColumn("version", F.sum("changed").over(by_day).cast("int"))
+                .groupBy("id", "version")
+                .agg(F.min("created_date").alias("valid_from"), F.count(F.lit(1)).alias("days_seen"), F.first("seen").alias("seen")))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    return versions.select("id", "version", "valid_from", F.date_sub(following, 1).alias("valid_to"), "days_seen", "seen.*")
+
+
 def station_churn_by_day(station_history: DataFrame) -> DataFrame:
     """Per feed (station id prefix) and history day: stations present, appeared and vanished.
 

@@ -84,7 +84,7 @@ def explode_records(raw: DataFrame) -> DataFrame:
     ).drop("data")
 
 
-def _by_dialect(field: str) -> Column:
+def text_by_dialect(field: str) -> Column:
     """Text of ``field`` taken from the record path of the row's dialect."""
     expr = None
     for dialect, paths in DIALECT_PATHS.items():
@@ -107,7 +107,7 @@ def station_records(raw: DataFrame, networks: DataFrame, keep: tuple[str, ...] =
         F.col("feed_name").alias("nom"), "dialect", "id_prefix",
         F.col("city_name").alias("network_city_name"))
     records = explode_records(raw.join(feeds, "nom", "inner"))
-    text = {field: _by_dialect(field) for field in DIALECT_PATHS["opendata"]}
+    text = {field: text_by_dialect(field) for field in DIALECT_PATHS["opendata"]}
     dialect = F.col("dialect")
     city_name = (F.when(dialect == "opendata", F.lower(text["city_name"]))
                  .when(dialect == "gbfs", F.col("network_city_name"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import schemas
-from dockwatch.operators import analytics, quality, reports
+from dockwatch.operators import analytics, intraday, quality, reports
 from dockwatch.operators import lookup as lookups
 from dockwatch.operators.merge import high_water_mark, latest_snapshot
 from dockwatch.operators.staging import stg_city as stage_cities
@@ -22,7 +22,7 @@ from dockwatch.operators.staging import stg_station as stage_stations
 from dockwatch.operators.staging import stg_station_statement as stage_readings
 from dockwatch.plans import refresh
 from dockwatch.plans.catchup import apply_histories, apply_star
-from dockwatch.plans.warehouse import QUARANTINE, RAW, Warehouse
+from dockwatch.plans.warehouse import FETCHED_READINGS, QUARANTINE, RAW, Warehouse
 from dockwatch.session import warehouse_root
 from dockwatch.streaming import start_station_feed_landing, start_station_refresh
 from dockwatch.sources import FeedInputs, land_commune_feed, land_station_feeds, quarantine_chunks, read_inputs
@@ -168,6 +168,27 @@ def duplicate_staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "created_date", "occurrences"))
 
 
+# Readings of every fetch -------------------------------------------------------
+
+def _fetched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _build(spark, data_dir, "readings", refresh.keep_fetched_readings).read(FETCHED_READINGS)
+
+
+def intraday_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct reading of every station, earlier fetches of a day included."""
+    return intraday.distinct_readings(_fetched_readings(spark, data_dir))
+
+
+def unreadable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched station records that give no reading, with the reason."""
+    return intraday.unreadable_readings(_fetched_readings(spark, data_dir))
+
+
+def empty_station_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how long each station had no bikes."""
+    return intraday.empty_spells(_fetched_readings(spark, data_dir))
+
+
 # Stored history, as given ----------------------------------------------------
 
 def latest_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,6 +331,16 @@ def station_churn_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.station_churn_by_day(history_warehouse(spark, data_dir).read("consolidate_station"))
 
 
+def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated versions of every station's attributes over the maintained history."""
+    return analytics.station_versions(history_warehouse(spark, data_dir).read("consolidate_station"))
+
+
+def conflicting_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations with differing rows on one day, which the versions leave out."""
+    return analytics.conflicting_station_days(history_warehouse(spark, data_dir).read("consolidate_station"))
+
+
 def daily_capacity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_capacity_by_city(history_warehouse(spark, data_dir).read("consolidate_station"))
 

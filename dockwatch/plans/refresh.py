@@ -25,9 +25,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.operators.intraday import fetched_readings
 from dockwatch.operators.quality import assert_writable
 from dockwatch.plans.catchup import catch_up
-from dockwatch.plans.warehouse import LANDING_LOG, QUARANTINE, RAW, Warehouse
+from dockwatch.plans.warehouse import FETCHED_READINGS, LANDING_LOG, LANDING_RUNS, QUARANTINE, RAW, Warehouse
 from dockwatch.schemas import COMMUNE_FEED
 from dockwatch.sources import (
     FeedInputs,
@@ -49,6 +50,7 @@ def prepare(wh: Warehouse, inputs: FeedInputs, *, seed: bool = True) -> None:
     wh.create(RAW)
     wh.create(QUARANTINE)
     wh.create(LANDING_LOG)
+    wh.create(LANDING_RUNS)
     stored = {"consolidate_city": inputs.commune_days,
               "consolidate_station": inputs.station_days,
               "consolidate_station_statement": inputs.reading_days}
@@ -103,6 +105,37 @@ def _replace_days(wh: Warehouse, table: str, rows: DataFrame, column: str, dates
         rows.unpersist()
 
 
+def _log_run(wh: Warehouse, prints: DataFrame, changed: DataFrame, dates: list[dt.date]) -> None:
+    """Note the feed-days that this landing run added or changed, and the chunks they now hold."""
+    feed_day = [F.col("feed_name").alias("nom"), F.col("load_date").alias("date")]
+    before = wh.read(LANDING_RUNS)
+    run = before.agg(F.coalesce(F.max("last_run"), F.lit(0)) + 1).first()[0]
+    held = wh.read(RAW).where(F.col("date").isin(dates)).groupBy("nom", "date").agg(F.count("doc_id").alias("chunks"))
+    known = (prints.where(F.col("load_date").isin(dates)).select(*feed_day).join(held, ["nom", "date"], "full")
+             .join(changed.select(*feed_day, F.lit(True).alias("changed")), ["nom", "date"], "left")
+             .join(before.drop("chunks"), ["nom", "date"], "left"))
+    landed = F.col("changed").isNotNull() | F.col("last_run").isNull()
+    wh.replace_partitions(LANDING_RUNS, known.select(
+        "nom", "date", F.coalesce("chunks", F.lit(0)).alias("chunks"),
+        F.when(landed, F.lit(run)).otherwise(F.col("last_run")).alias("last_run"),
+        (F.coalesce("runs", F.lit(0)) + landed.cast("int")).alias("runs")))
+
+
+def landing_report(wh: Warehouse) -> DataFrame:
+    """Per feed-day its raw chunks, the newest run that landed it, and whether an earlier run had too.
+
+    A feed without a usable fetch on a date counts 0 chunks.
+    """
+    return wh.read(LANDING_RUNS).select("date", "nom", "chunks", "last_run", (F.col("runs") > 1).alias("landed_again"))
+
+
+def keep_fetched_readings(wh: Warehouse, inputs: FeedInputs) -> None:
+    """Store the readings of every good fetch, unreadable records set aside with a reason."""
+    wh.create(FETCHED_READINGS)
+    wh.reset(FETCHED_READINGS)
+    wh.replace_partitions(FETCHED_READINGS, fetched_readings(inputs.feed_documents, inputs.networks))
+
+
 def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None, *, force: bool = False) -> None:
     """Write the landed rows (of one load date, or all) into the raw table.
 
@@ -128,6 +161,7 @@ def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None, *, force
         _replace_days(wh, RAW, rows, "date", dates,
                       lambda df: assert_writable(df, RAW, ["nom", "date", "doc_id"], ["nom", "date", "data"]))
         _replace_days(wh, QUARANTINE, refused, "load_date", dates)
+        _log_run(wh, prints, changed, dates)
         wh.replace_partitions(LANDING_LOG, prints.where(F.col("load_date").isin(dates)))
     finally:
         prints.unpersist()

@@ -5,6 +5,9 @@
 * ``raw_quarantine`` — chunks refused at landing, partitioned by ``load_date``.
 * ``landing_log`` — one fingerprint per landed feed-day, so a rerun lands
   only the days whose fetches changed.
+* ``landing_runs`` — per feed-day, its chunks and the runs that landed it.
+* ``fetched_readings`` — every reading of every good fetch, superseded ones
+  included, with the reason where a record could not be read.
 * ``landed_chunks`` and ``fetch_register`` — for streaming landing: every
   chunk received so far (appended once per ``doc_id``) and one row per fetch.
 * ``consolidate_city``, ``consolidate_station``,
@@ -54,13 +57,17 @@ FETCHES = "fetch_register"
 STATION_BASE = "station_base"
 COMMUNE_BASE = "commune_base"
 LANDING_LOG = "landing_log"
+LANDING_RUNS = "landing_runs"
+FETCHED_READINGS = "fetched_readings"
 PARTITION_OF = {RAW: "date", QUARANTINE: "load_date", CHUNKS: "load_date", FETCHES: "load_date",
                 STATION_BASE: "created_date", COMMUNE_BASE: "created_date", LANDING_LOG: "load_date",
+                LANDING_RUNS: "date", FETCHED_READINGS: "load_date",
                 **{t: "created_date" for t in HISTORIES},
                 **{t: "version" for t in STAR}}
 SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, CHUNKS: schemas.CHUNKS,
              FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY, COMMUNE_BASE: schemas.CITY_HISTORY,
-             LANDING_LOG: schemas.LANDING_LOG, **HISTORIES, **STAR}
+             LANDING_LOG: schemas.LANDING_LOG, LANDING_RUNS: schemas.LANDING_RUNS,
+             FETCHED_READINGS: schemas.FETCHED_READINGS, **HISTORIES, **STAR}
 
 
 PENDING = T.StructType([

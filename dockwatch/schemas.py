@@ -44,6 +44,26 @@ LANDING_LOG = T.StructType([
     T.StructField("fingerprint", T.LongType()),
 ])
 
+LANDING_RUNS = T.StructType([
+    T.StructField("nom", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("chunks", T.LongType()),
+    T.StructField("last_run", T.IntegerType()),
+    T.StructField("runs", T.IntegerType()),
+])
+
+FETCHED_READINGS = T.StructType([
+    T.StructField("station_id", T.StringType()),
+    T.StructField("last_statement_date", T.TimestampNTZType()),
+    T.StructField("bicycle_docks_available", T.IntegerType()),
+    T.StructField("bicycle_available", T.IntegerType()),
+    T.StructField("feed_name", T.StringType()),
+    T.StructField("load_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
 CITY_HISTORY = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

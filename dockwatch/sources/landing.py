@@ -7,8 +7,8 @@ row, so it yields no records downstream. Chunks of a good fetch whose body is
 not a JSON array are left out and reported by :func:`quarantine_chunks`.
 
 Fetch-level decisions are made on a small per-fetch summary (one row per
-fetch) and joined back to the chunks, so no feed-day's chunks are ever
-gathered into one task.
+fetch). They reach the chunks through the chunks' keys, and bodies move by
+chunk only, so no fetch's bodies are ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -43,11 +43,16 @@ def fetch_summary(chunks: DataFrame) -> DataFrame:
     return per_fetch.withColumn("superseded", F.col("fetched_at") < latest_at)
 
 
+def chunks_of(chunks: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The chunks, bodies included, of the given fetches."""
+    keys = chunks.select("doc_id", *FETCH_KEY).join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi")
+    return chunks.join(keys, ["doc_id", *FETCH_KEY], "left_semi")
+
+
 def land_latest_fetches(chunks: DataFrame) -> DataFrame:
     """Raw rows of the latest fetch of every feed and load date in ``chunks``."""
     summary = fetch_summary(chunks).where(~F.col("superseded")).select(*FETCH_KEY, "failed")
-    kept = chunks.join(summary, FETCH_KEY, "inner")
-    good = (kept.where(~F.col("failed") & is_json_array(F.col("body")))
+    good = (chunks_of(chunks, summary.where(~F.col("failed"))).where(is_json_array(F.col("body")))
             .select(F.col("feed_name").alias("nom"), F.col("load_date").alias("date"),
                     "doc_id", F.col("body").alias("data")))
     failed = (summary.where(F.col("failed"))

@@ -6,10 +6,11 @@ import pytest
 
 from dockwatch.operators import analytics
 from dockwatch.operators.analytics import station_churn_by_day
+from dockwatch.operators.lookup import lookup_name_conflicts
 from dockwatch.operators.quality import find_repeated_values
 from dockwatch.plans.queries import register_views
 from dockwatch.plans.warehouse import Warehouse
-from helpers import COMMUNE_SCHEMA, READING_SCHEMA, STATION_SCHEMA, d, rows, ts
+from helpers import COMMUNE_SCHEMA, READING_SCHEMA, STATION_SCHEMA, d, networks, rows, ts
 
 
 def _brute_force(history):
@@ -93,3 +94,26 @@ def test_views_follow_a_newly_published_fact(spark, star, scratch):
     assert [spark.table(name).count() for name in names] == [0, 0, 0, 0]
     wh.publish("fact_station_statement", fact)
     assert [spark.table(name).count() for name in names] == [2, 5, 3, 4]
+
+
+def test_versions_start_at_changes_only(spark):
+    def day(number, name, capacity=5, station="1-a"):
+        return (station, "a", name, None, None, None, None, 1.0, "OPEN", d(f"2024-03-{number:02}"), capacity)
+    history = spark.createDataFrame([
+        day(1, None), day(1, None), day(2, None), day(4, "x"), day(5, "y"), day(5, "z"), day(6, "x"), day(7, "x", 6), day(9, None),
+        day(3, "other", station="1-b")], STATION_SCHEMA)
+    got = [(r.id, r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.days_seen, r.name, r.capacity)
+           for r in analytics.station_versions(history).orderBy("id", "version").collect()]
+    assert got == [("1-a", 1, 1, 3, 2, None, 5), ("1-a", 2, 4, 6, 2, "x", 5), ("1-a", 3, 7, 8, 1, "x", 6), ("1-a", 4, 9, None, 1, None, 5),
+                   ("1-b", 1, 3, None, 1, "other", 5)]
+    assert rows(analytics.conflicting_station_days(history)) == [("1-a", d("2024-03-05"), 2)]
+
+
+def test_unresolved_codes_and_name_conflicts(spark):
+    day, old = d("2024-03-02"), d("2024-03-01")
+    history = spark.createDataFrame([(i, "c", None, "town", code, None, None, None, None, on, 1) for i, code, on in (
+        ("1-a", "75056", day), ("1-b", None, day), ("1-c", "99999", day), ("1-d", None, old))], STATION_SCHEMA)
+    cities = spark.createDataFrame([("75056", "Paris")], "id string, name string")
+    assert rows(analytics.unresolved_city_codes(history, cities, day)) == [("1-b", day, "town", None), ("1-c", day, "town", "99999")]
+    communes = spark.createDataFrame([("1", "nantes", 1, day), ("2", "nantes", 1, day), ("3", "strasbourg", 1, old)], COMMUNE_SCHEMA)
+    assert rows(lookup_name_conflicts(communes, networks(spark))) == [("nantes", 2), ("strasbourg", 0)]

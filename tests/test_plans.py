@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.operators.staging import stg_station
 from dockwatch.plans.warehouse import Warehouse
-from dockwatch.sources import land_station_feeds, read_inputs
+from dockwatch.sources import land_latest_fetches, land_station_feeds, read_inputs
 
 
 def _plan(df):
@@ -28,3 +28,18 @@ def test_day_reads_prune_to_one_partition(spark, data_root, scratch):
     plan = _plan(day.select("id", "city_code"))
     assert "PartitionFilters: [isnotnull(created_date" in plan
     assert "ReadSchema: struct<id:string,city_code:string>" in plan
+
+
+def test_landing_moves_bodies_by_chunk(spark, data_root):
+    """However large the tables are, no task gets all bodies of one fetch."""
+    inp = read_inputs(spark, f"{data_root}/sf0.001")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(land_latest_fetches(inp.feed_documents))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin [doc_id" in line]
+    assert len(joins) == 1
+    by_fetch = [line for line in plan.splitlines() if "SortMergeJoin [feed_name" in line]
+    assert by_fetch and plan.index(by_fetch[0]) > plan.index(joins[0])
