@@ -4,6 +4,7 @@ from dockwatch.functions.fields import (
     epoch_to_wall_clock,
     is_integer_text,
     json_text,
+    quoted_numbers,
     station_key,
     strict_double,
     strict_int,
@@ -22,6 +23,7 @@ __all__ = [
     "is_json_array",
     "json_text",
     "payload_reason",
+    "quoted_numbers",
     "station_key",
     "strict_double",
     "strict_int",

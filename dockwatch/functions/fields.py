@@ -12,10 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
+# From the end of the last match: whatever is no number, strings as a whole, then a number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # Seconds from 1970 that a timestamp of microseconds can hold.
 _MAX_SECONDS = (2**63 - 1) // 10**6
 
 
+def quoted_numbers(json: Column) -> Column:
+    """Well-formed JSON with each number as a string, so that parsing keeps it as written (``1.10``, ``1e2``)."""
+    return F.regexp_replace(json, _NEXT_NUMBER, '$1"$2"')
+
+
 def json_text(record: Column, path: str) -> Column:
     """Text of the value at ``path`` (``$.key`` or ``$.outer.inner``) of a variant."""
     return F.try_variant_get(record, path, "string")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dockwatch.functions import (
     epoch_to_wall_clock,
     json_text,
+    quoted_numbers,
     station_key,
     strict_double,
     strict_int,
@@ -77,10 +78,10 @@ COMMUNE_PATHS = {"id": "$.code", "name": "$.nom", "nb_inhabitants": "$.populatio
 
 
 def explode_records(raw: DataFrame) -> DataFrame:
-    """One row per element of each raw row's JSON array, with ``record`` as a variant."""
+    """One row per element of each raw row's JSON array, with ``record`` as a variant whose numbers are text."""
     return raw.select(
         "*",
-        F.explode(F.variant_get(F.parse_json(F.col("data")), "$", "array<variant>")).alias("record"),
+        F.explode(F.variant_get(F.parse_json(quoted_numbers(F.col("data"))), "$", "array<variant>")).alias("record"),
     ).drop("data")
 
 

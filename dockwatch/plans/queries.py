@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import schemas
-from dockwatch.operators import analytics, intraday, quality, reports
+from dockwatch.operators import analytics, intraday, nearest, quality, reports
 from dockwatch.operators import lookup as lookups
 from dockwatch.operators.merge import high_water_mark, latest_snapshot
 from dockwatch.operators.staging import stg_city as stage_cities
@@ -161,11 +161,7 @@ def malformed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged station ids repeated within a load date, and per date the count of NULL ids."""
-    staged = stg_station(spark, data_dir).select("id", "created_date")
-    counts = staged.groupBy("created_date", "id").agg(F.count(F.lit(1)).alias("occurrences"))
-    return (counts.where(F.col("id").isNull() | (F.col("occurrences") > 1))
-            .select("id", "created_date", "occurrences"))
+    return reports.duplicate_staged_keys(stg_station(spark, data_dir))
 
 
 # Readings of every fetch -------------------------------------------------------
@@ -311,6 +307,11 @@ def map_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.map_station(wh.read("dim_station"), wh.read("fact_station_statement"))
 
 
+def nearest_station_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every station without bikes the nearest one that has some."""
+    return nearest.nearest_station_with_bikes(map_station(spark, data_dir))
+
+
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = current_warehouse(spark, data_dir)
     return analytics.stale_stations(wh.read("dim_station"), wh.read("fact_station_statement"))

@@ -38,6 +38,27 @@ def test_missing_references(spark):
     assert got == [("s3", "c9", "city"), ("s3", "c9", "station")]
 
 
+def test_malformed_numbers_of_every_fetch(spark):
+    day, early, late = d("2024-03-01"), ts("2024-03-01 10:00:00"), ts("2024-03-01 12:00:00")
+    docs = [
+        (1, PARIS, day, early, 200, 0, '[{"stationcode": "1", "capacity": 12.0, "numdocksavailable": "", "numbikesavailable": null}, 3]'),
+        (2, PARIS, day, late, 200, 0, '[{"stationcode": "1", "capacity": "7", "numdocksavailable": 1e2, "numbikesavailable": 2147483648}]'),
+        (3, NANTES, day, late, 200, 0, '[{"number": 1.5, "bike_stands": -3, "available_bikes": "x"}]'),
+        (4, "stray.json", day, late, 200, 0, '[{"capacity": "x"}]'),
+        (5, PARIS, day, late, 200, 1, '[{"capacity": "x"'),
+    ]
+    inp = inputs(spark, docs, [])
+    got = rows(reports.malformed_numbers(inp.feed_documents, inp.networks).select("doc_id", "field", "value"))
+    assert got == [(1, "capacity", "12.0"), (1, "numdocksavailable", ""), (2, "numbikesavailable", "2147483648"),
+                   (2, "numdocksavailable", "1e2"), (3, "available_bikes", "x")]
+
+
+def test_duplicate_staged_keys_count_repeats_and_nulls(spark):
+    first, second = d("2024-03-01"), d("2024-03-02")
+    staged = spark.createDataFrame([("1-1", first), ("1-1", first), ("1-1", second), ("1-2", first), (None, second)], "id string, created_date date")
+    assert rows(reports.duplicate_staged_keys(staged)) == sorted([("1-1", first, 2), (None, second, 1)], key=repr)
+
+
 def test_fetch_report_outcomes(spark):
     docs = [
         (1, PARIS, d("2024-03-01"), ts("2024-03-01 10:00:00"), 200, 0, body(paris_record("1"), paris_record("2"))),

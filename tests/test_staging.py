@@ -62,6 +62,29 @@ def test_malformed_capacity_fails_the_job(spark):
         stg_station(raw, networks(spark)).collect()
 
 
+def test_numbers_are_read_as_written(spark):
+    # Made-up record with numbers in unusual forms, and number-like text inside a string.
+    record = ('[{"stationcode": 1.10, "name": "a \\"7\\" 8.50, [9]", "capacity": 7, "is_installed": true,'
+              ' "coordonnees_geo": {"lon":2.350,"lat":-4e1}}]')
+    row = stg_station(_raw(spark, (PARIS, d("2024-03-01"), 1, record)), networks(spark)).first()
+    assert (row.id, row.name, row.capacity, row.status, row.longitude, row.latitude) == (
+        "1-1.10", 'a "7" 8.50, [9]', 7, "true", 2.35, -40.0)
+
+
+@pytest.mark.parametrize("written", ["12.0", "1e2"])
+def test_capacity_must_be_written_as_an_integer(spark, written):
+    raw = _raw(spark, (PARIS, d("2024-03-01"), 1, f'[{{"stationcode": "1", "capacity": {written}}}]'))
+    with pytest.raises(Exception, match=f"malformed value for capacity: '{written}'"):
+        stg_station(raw, networks(spark)).collect()
+
+
+def test_long_texts_with_many_escapes(spark):
+    name = '\\"1 ' * 20000
+    raw = _raw(spark, (PARIS, d("2024-03-01"), 1, f'[{{"stationcode": "1", "name": "{name}", "capacity": 3}}]'))
+    row = stg_station(raw, networks(spark)).first()
+    assert (len(row.name), row.capacity) == (60000, 3)
+
+
 def test_communes_are_lowered_and_typed(spark):
     raw = _raw(spark, ("commune_data.json", d("2024-03-01"), 1,
                        communes(("01001", "L'Abergement-Clémenciat", 779), ("2A004", "AJACCIO", "70000"),
