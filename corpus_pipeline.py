@@ -34,7 +34,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near duplicates; one row of it if it is repeated."""
-    prints = stored(with_row(docs, "doc_id", "text").withColumn("print", fingerprints(F.col("text"), shingle=4)).drop("text"))
+    prints = with_row(docs, "doc_id", "text").withColumn("print", fingerprints(F.col("text"), shingle=4)).drop("text")
     return first_of_each_group(prints, distance=4).select("row.*")
 
 

@@ -71,9 +71,9 @@ def spanning_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return links
 
 
-def print_groups(docs: DataFrame, distance: int, block: int) -> DataFrame:
-    """Each different fingerprint with its group, the group's smallest id and a fingerprint that has it."""
-    distinct = stored(docs.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+def print_groups(docs: DataFrame, first: Column, distance: int, block: int) -> DataFrame:
+    """(print, component, first): each different fingerprint with its group and the smallest ``first`` among its documents."""
+    distinct = stored(docs.groupBy("print").agg(F.min(first).alias("first")))
     masks = F.array(*[F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long") for mask in covering_masks(distance)])
     buckets = distinct.select("print", F.posexplode(masks).alias("table", "mask")).select(
         F.xxhash64("table", F.col("print").bitwiseAND(F.col("mask"))).alias("bucket"), "print")
@@ -84,12 +84,8 @@ def print_groups(docs: DataFrame, distance: int, block: int) -> DataFrame:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
     links = met_in_blocks(buckets, "print", block).select("bucket", "part", "print").mapInPandas(link, "a long, b long")
-    groups = stored(distinct.join(components(links), distinct["print"] == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")))
-    first = F.min(F.struct(F.col("first_id").isNull().alias("none"), "first_id", "print"))
-    firsts = stored(groups.groupBy("component").agg(first.alias("first")))
-    return stored(groups.select("print", "component").join(firsts, "component").select(
-        F.col("print").alias("_print"), "component", F.col("first.first_id").alias("component_id"), F.col("first.print").alias("_first")))
+    return stored(distinct.join(components(links), distinct["print"] == F.col("node"), "left").select(
+        "print", F.coalesce("component", "print").alias("component"), "first"))
 
 
 def near_duplicate_groups(docs: DataFrame, distance: int = 4, block: int = BLOCK) -> DataFrame:
@@ -102,18 +98,21 @@ def near_duplicate_groups(docs: DataFrame, distance: int = 4, block: int = BLOCK
     fingerprints are compared once, whatever the number of copies; tasks compare
     at most two blocks of about ``block`` fingerprints.
     """
-    members = print_groups(docs, distance, block).drop("_first")
+    groups = print_groups(docs, F.col("doc_id"), distance, block)
+    ids = stored(groups.groupBy("component").agg(F.min("first").alias("component_id")))
+    members = stored(groups.select(F.col("print").alias("_print"), "component").join(ids, "component"))
     return docs.drop("component", "component_id").join(members, docs["print"] == members["_print"]).drop("_print")
 
 
 def first_of_each_group(docs: DataFrame, distance: int = 4, block: int = BLOCK) -> DataFrame:
-    """Documents that have the smallest id of their group; of repeated rows one.
+    """The row with the smallest id of each group; one of them if that id is repeated.
 
-    Takes what ``near_duplicate_groups`` takes. Whole rows are shuffled once, by id
-    and fingerprint, so that many copies of a text don't meet in one task.
+    Takes what ``near_duplicate_groups`` takes. Rows are numbered and stored once, so
+    that the chosen ones are found again by their number alone. The numbers grow
+    with the corpus, so both sides are shuffled rather than one broadcast.
     """
-    key = lambda doc_id, own: F.xxhash64(doc_id, own)
-    firsts = print_groups(docs, distance, block).where("_print = _first").select("_print", key("component_id", "_print").alias("_key"))
-    keyed = docs.withColumn("row_key", key("doc_id", "print"))
-    return (keyed.join(firsts, (keyed["row_key"] == firsts["_key"]) & (keyed["print"] == firsts["_print"]), "left_semi")
-            .dropDuplicates(["row_key", "print"]).drop("row_key"))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
+    groups = print_groups(rows, first, distance, block)
+    firsts = stored(groups.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first._row").alias("_row")))
+    return rows.join(firsts.hint("shuffle_hash"), "_row", "left_semi").drop("_row")
