@@ -22,10 +22,14 @@ TEMPLATE_SHARE = 0.2
 SKIPPED = frozenset("aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea title video".split())
 #: Elements that hold the main text where a page has them.
 MAIN = frozenset(("article", "main"))
-#: Words of class, id and role that mark menus, notices, adverts, sidebars and comments.
+#: Elements that are never left out for their names, nor is what stands around them.
+HOLDERS = MAIN | {"html", "body"}
+#: Whole names in class, id and role that mark menus, notices, adverts, sidebars and comments.
 SKIPPED_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
     footer header masthead menu nav navbar navigation newsletter notice popup promo promoted promotion related replies search share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+    sharing sidebar social sponsor sponsored subscribe toolbar widget
+    ad-banner comment-list comment-respond comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav nav-bar nav-menu
+    related-articles related-posts share-buttons site-footer site-header social-links""".split())
 #: Elements that stand within a line of text; all others begin a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr""".split())
@@ -34,39 +38,46 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
-def skipped(tag: str, attributes: str) -> bool:
-    """Whether an element is no main text by its kind or names."""
-    if tag in SKIPPED:
-        return True
-    names = " ".join(NAMES.findall(attributes)) if "=" in attributes else ""
-    return bool(names) and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+def named(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role of an element says that it is no main text."""
+    if tag in HOLDERS or "=" not in attributes:
+        return False
+    names = " ".join(value.strip("\"'") for value in NAMES.findall(attributes))
+    return not SKIPPED_NAMES.isdisjoint(names.lower().split())
 
 
 def page_parts(page: str | None) -> list[dict]:
     """Text blocks of a page in order, each with the hashes of the elements it stands in.
 
     ``main`` tells blocks inside an article, ``skipped`` those in an element
-    that never holds main text. Unclosed elements end with their parent.
+    that never holds main text. An element whose name marks it is skipped only if
+    it holds no article; one that does is just not taken for the article itself.
+    Unclosed elements end with their parent.
     Elements inside an article get no hash.
     """
     page = page or ""
     blocks: list[dict] = []
-    stack: list[tuple[str, int, int, bool, bool]] = []  # tag, start, first block, skipped, main
+    stack: list[tuple[str, int, int, bool, bool, int | None]] = []  # tag, start, first block, skipped, main, holders before a marked one
     pieces: list[str] = []
+    holders = 0
+    outside = ("", 0, 0, False, False, None)
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            _, _, _, out, main = stack[-1] if stack else ("", 0, 0, False, False)
+            _, _, _, out, main, _ = stack[-1] if stack else outside
             blocks.append({"text": text, "elements": [], "main": main, "skipped": out})
 
     def close(depth: int, end: int) -> None:
         while len(stack) > depth:
-            _, start, first, _, main = stack.pop()
+            _, start, first, _, main, before = stack.pop()
+            if before is not None:
+                for block in blocks[first:]:
+                    block.update({"skipped": True} if holders == before else {"main": False})
             if first < len(blocks) and not main:
                 element = xxhash.xxh64_intdigest(page[start:end].encode("utf-8", "surrogatepass")) - 2 ** 63
                 for block in blocks[first:]:
@@ -79,8 +90,8 @@ def page_parts(page: str | None) -> list[dict]:
         closing, tag, attributes = found[2], (found[3] or "").lower(), found[4] or ""
         if not tag:
             continue
-        above = stack[-1] if stack else ("", 0, 0, False, False)
-        if tag in INLINE and not above[3] and (closing or not skipped(tag, attributes)):
+        marked = not closing and named(tag, attributes)
+        if tag in INLINE and not marked and not (stack and stack[-1][0] in INLINE):
             if tag == "br":
                 pieces.append(" ")
             continue
@@ -92,8 +103,9 @@ def page_parts(page: str | None) -> list[dict]:
         elif tag not in EMPTY:
             if stack and (stack[-1][0] == "p" and tag not in INLINE or stack[-1][0] in CLOSED_BY.get(tag, ())):
                 close(len(stack) - 1, found.start())
-                above = stack[-1] if stack else ("", 0, 0, False, False)
-            stack.append((tag, found.start(), len(blocks), above[3] or skipped(tag, attributes), above[4] or tag in MAIN))
+            above = stack[-1] if stack else outside
+            stack.append((tag, found.start(), len(blocks), above[3] or tag in SKIPPED, above[4] or tag in MAIN, holders if marked else None))
+            holders += tag in HOLDERS
     pieces.append(page[last:])
     end_block()
     close(0, len(page))

@@ -120,6 +120,17 @@ def test_main_text(spark):
     assert main_texts(pages.where("page_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><p>Story</p></body>", "<div class='content no-comments'><p>Story</p></div>", "<body class=sidebar><p>Story",
+    "<div class='comments widget'><article class=promo><p>Story</p></article></div>", "<div data-id=share>Story</div>",
+    "<main><article>Story</article><div class='x comments'><article>Me <b>too</b></article></div></main>",
+    "<p>Story<span class=share>Share <span>this</span> page</span></p><div id=sidebar>Side</div><div class='wide comment-list'>Me too</div>"])
+def test_names_of_wrappers_hide_no_text(spark, page):
+    # Made-up pages.
+    pages = spark.createDataFrame([(1, "http://a.org/", page)], "page_id long, url string, html string")
+    assert [r.text for r in main_texts(pages).collect()] == ["Story"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
