@@ -8,11 +8,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.storage import stored
 from dockwatch.llm.urls import url_parts
+from dockwatch.llm.words import let
 
 #: A part belongs to a site's template if it is on this many different pages of the host, and on this share of them.
 TEMPLATE_PAGES = 5
@@ -30,6 +31,8 @@ SKIPPED_NAMES = frozenset("""ad ads advert advertisement advertising banner brea
     sharing sidebar social sponsor sponsored subscribe toolbar widget
     ad-banner comment-list comment-respond comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav nav-bar nav-menu
     related-articles related-posts share-buttons site-footer site-header social-links""".split())
+#: Those that mark comments. Sites often make each comment an article of its own.
+COMMENT_NAMES = frozenset("comment comments comment-list comments-area disqus replies".split())
 #: Elements that stand within a line of text; all others begin a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr""".split())
@@ -41,12 +44,12 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
-def named(tag: str, attributes: str) -> bool:
-    """Whether a class, id or role of an element says that it is no main text."""
+def skipped_names(tag: str, attributes: str) -> set[str]:
+    """Those names of an element that say that it is no main text."""
     if tag in HOLDERS or "=" not in attributes:
-        return False
+        return set()
     names = " ".join(value.strip("\"'") for value in NAMES.findall(attributes))
-    return not SKIPPED_NAMES.isdisjoint(names.lower().split())
+    return SKIPPED_NAMES.intersection(names.lower().split())
 
 
 def page_parts(page: str | None) -> list[dict]:
@@ -54,15 +57,17 @@ def page_parts(page: str | None) -> list[dict]:
 
     ``main`` tells blocks inside an article, ``skipped`` those in an element
     that never holds main text. An element whose name marks it is skipped only if
-    it holds no article; one that does is just not taken for the article itself.
-    Unclosed elements end with their parent.
-    Elements inside an article get no hash.
+    it holds no article, or if it holds the comments below one; any other is just
+    not taken for the article itself.
+    Unclosed elements end with their parent. Plain cells and list items, and all
+    inside an article, get no hash: short values recur by nature, and a list that a
+    site repeats has its own.
     """
     page = page or ""
     blocks: list[dict] = []
     stack: list[tuple[str, int, int, bool, bool, int | None]] = []  # tag, start, first block, skipped, main, holders before a marked one
     pieces: list[str] = []
-    holders = 0
+    holders = articles = 0
     outside = ("", 0, 0, False, False, None)
 
     def end_block() -> None:
@@ -73,12 +78,14 @@ def page_parts(page: str | None) -> list[dict]:
             blocks.append({"text": text, "elements": [], "main": main, "skipped": out})
 
     def close(depth: int, end: int) -> None:
+        nonlocal articles
         while len(stack) > depth:
-            _, start, first, _, main, before = stack.pop()
+            tag, start, first, _, main, before = stack.pop()
+            articles += tag == "article" and first < len(blocks)
             if before is not None:
                 for block in blocks[first:]:
                     block.update({"skipped": True} if holders == before else {"main": False})
-            if first < len(blocks) and not main:
+            if first < len(blocks) and (tag not in CLOSED_BY or not main and "<a " in page[start:end]):
                 element = xxhash.xxh64_intdigest(page[start:end].encode("utf-8", "surrogatepass")) - 2 ** 63
                 for block in blocks[first:]:
                     block["elements"].append(element)
@@ -90,7 +97,7 @@ def page_parts(page: str | None) -> list[dict]:
         closing, tag, attributes = found[2], (found[3] or "").lower(), found[4] or ""
         if not tag:
             continue
-        marked = not closing and named(tag, attributes)
+        marked = set() if closing else skipped_names(tag, attributes)
         if tag in INLINE and not marked and not (stack and stack[-1][0] in INLINE):
             if tag == "br":
                 pieces.append(" ")
@@ -104,7 +111,8 @@ def page_parts(page: str | None) -> list[dict]:
             if stack and (stack[-1][0] == "p" and tag not in INLINE or stack[-1][0] in CLOSED_BY.get(tag, ())):
                 close(len(stack) - 1, found.start())
             above = stack[-1] if stack else outside
-            stack.append((tag, found.start(), len(blocks), above[3] or tag in SKIPPED, above[4] or tag in MAIN, holders if marked else None))
+            below = above[4] and articles and not COMMENT_NAMES.isdisjoint(marked)
+            stack.append((tag, found.start(), len(blocks), bool(above[3] or tag in SKIPPED or below), above[4] or tag in MAIN, holders if marked else None))
             holders += tag in HOLDERS
     pieces.append(page[last:])
     end_block()
@@ -115,7 +123,7 @@ def page_parts(page: str | None) -> list[dict]:
 def site_templates(parts: DataFrame) -> DataFrame:
     """(site, template): hashes of the elements found on many different pages of a host.
 
-    Equal pages count once. An element must be on a fixed share of the pages,
+    Pages with the same text count once. An element must be on a fixed share of the pages,
     which bounds how many of them a host can have.
     """
     elements = F.array_distinct(F.flatten(F.transform("blocks", lambda block: block["elements"])))
@@ -129,9 +137,9 @@ def site_templates(parts: DataFrame) -> DataFrame:
 def main_texts(pages: DataFrame) -> DataFrame:
     """``text`` and ``n_chars`` of the main text of pages with ``page_id``, ``url`` and ``html``.
 
-    What a host repeats on many pages outside their articles is its template
-    and goes, as do menus, headers, footers, notices, adverts, forms and
-    comments. Where a page marks an article, only that is main text. Blocks
+    What a host repeats on many pages is its template and goes, inside articles
+    too, as do menus, headers, footers, notices, adverts, forms and comments.
+    Where articles hold most of what is left, only they are main text. Blocks
     are joined by an empty line. NULL and empty pages give an empty text;
     repeated rows are answered each; pages without a host share one.
     """
@@ -141,11 +149,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
             yield pd.Series([page_parts(page) for page in batch])
 
     host, _ = url_parts(F.col("url"))
-    parts = stored(pages.select("page_id", "url", host.alias("host"), F.xxhash64("html").alias("page_key"), blocks("html").alias("blocks")))
+    parts = pages.select("page_id", "url", host.alias("host"), blocks("html").alias("blocks"))
+    parts = stored(parts.withColumn("blocks", F.filter("blocks", lambda block: ~block["skipped"]))
+                   .withColumn("page_key", F.xxhash64(F.transform("blocks", lambda block: block["text"]))))
     templates = site_templates(parts)
-    has_main = F.exists("blocks", lambda block: block["main"] & ~block["skipped"])
-    repeated = lambda block: F.coalesce(F.arrays_overlap(block["elements"], F.col("template")), F.lit(False))
-    kept = F.filter("blocks", lambda block: ~block["skipped"] & F.when(F.col("has_main"), block["main"]).otherwise(~repeated(block)))
-    text = F.array_join(F.transform(kept, lambda block: block["text"]), "\n\n")
-    return (parts.join(templates, parts["host"] == templates["site"], "left").withColumn("has_main", has_main)
+    own = lambda block: ~F.coalesce(F.arrays_overlap(block["elements"], F.col("template")), F.lit(False))
+    size = lambda found: F.aggregate(found, F.lit(0), lambda total, block: total + F.length(block["text"]))
+
+    def chosen(left: Column) -> Column:
+        articles = F.filter(left, lambda block: block["main"])
+        return F.when(2 * size(articles) > size(left), articles).otherwise(left)
+
+    text = F.array_join(F.transform(let(F.filter("blocks", own), chosen), lambda block: block["text"]), "\n\n")
+    return (parts.join(templates, parts["host"] == templates["site"], "left")
             .select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))

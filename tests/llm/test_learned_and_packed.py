@@ -131,6 +131,16 @@ def test_names_of_wrappers_hide_no_text(spark, page):
     assert [r.text for r in main_texts(pages).collect()] == ["Story"]
 
 
+def test_templates_go_inside_articles_and_teasers_hide_no_story(spark):
+    # Made-up pages.
+    box = "<div><p>Our shop sells bicycles</p><ul><li>Open daily</ul></div>"
+    rows = [(i, f"http://a.org/{i}", f"<main><p>Story {i}</p>{box}<table><tr><td>Yes</td><td>{i}</td></tr></table></main>") for i in range(8)]
+    rows += [(10 + i, f"http://b.org/{i}", f"<div><p>A long story of day {i}</p></div><article>Teaser {i}</article><article>Buy our bicycles now</article>") for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_texts(pages).collect()}
+    assert all(got[i] == f"Story {i}\n\nYes\n\n{i}" and got[10 + i] == f"A long story of day {i}\n\nTeaser {i}" for i in range(8))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
