@@ -15,9 +15,8 @@ from dockwatch.llm.storage import stored
 from dockwatch.llm.urls import url_parts
 from dockwatch.llm.words import let
 
-#: A part belongs to a site's template if it is on this many different pages of the host, and on this share of them.
+#: A part belongs to a site's template if it is on this many different pages of the host.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.2
 
 #: Elements that never hold main text.
 SKIPPED = frozenset("aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea title video".split())
@@ -120,18 +119,16 @@ def page_parts(page: str | None) -> list[dict]:
     return blocks
 
 
-def site_templates(parts: DataFrame) -> DataFrame:
-    """(site, template): hashes of the elements found on many different pages of a host.
+def page_templates(parts: DataFrame) -> DataFrame:
+    """(site, key, template): for each page, its elements that are on many different pages of the host.
 
-    Pages with the same text count once. An element must be on a fixed share of the pages,
-    which bounds how many of them a host can have.
+    Pages with the same text count once. Pages without such elements have no row.
     """
     elements = F.array_distinct(F.flatten(F.transform("blocks", lambda block: block["elements"])))
-    pages = parts.groupBy("host", "page_key").agg(F.count("*").alias("n"))
-    sizes = stored(pages.groupBy("host").agg(F.count("*").alias("pages")).withColumnRenamed("host", "site"))
-    seen = parts.select("host", "page_key", F.explode(elements).alias("element")).distinct().groupBy("host", "element").count()
-    many = seen.join(sizes, seen["host"] == sizes["site"]).where(F.col("count") >= F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("pages")))
-    return stored(many.groupBy("site").agg(F.collect_set("element").alias("template")))
+    seen = parts.select("host", "page_key", F.explode(elements).alias("element")).distinct()
+    many = stored(seen.groupBy("host", "element").count().where(F.col("count") >= TEMPLATE_PAGES).drop("count"))
+    found = seen.join(many, ["host", "element"]).groupBy("host", "page_key").agg(F.collect_set("element").alias("template"))
+    return stored(found.withColumnsRenamed({"host": "site", "page_key": "key"}))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -152,7 +149,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     parts = pages.select("page_id", "url", host.alias("host"), blocks("html").alias("blocks"))
     parts = stored(parts.withColumn("blocks", F.filter("blocks", lambda block: ~block["skipped"]))
                    .withColumn("page_key", F.xxhash64(F.transform("blocks", lambda block: block["text"]))))
-    templates = site_templates(parts)
+    templates = page_templates(parts)
     own = lambda block: ~F.coalesce(F.arrays_overlap(block["elements"], F.col("template")), F.lit(False))
     size = lambda found: F.aggregate(found, F.lit(0), lambda total, block: total + F.length(block["text"]))
 
@@ -161,5 +158,5 @@ def main_texts(pages: DataFrame) -> DataFrame:
         return F.when(2 * size(articles) > size(left), articles).otherwise(left)
 
     text = F.array_join(F.transform(let(F.filter("blocks", own), chosen), lambda block: block["text"]), "\n\n")
-    return (parts.join(templates, parts["host"] == templates["site"], "left")
+    return (parts.join(templates, (parts["host"] == templates["site"]) & (parts["page_key"] == templates["key"]), "left")
             .select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))

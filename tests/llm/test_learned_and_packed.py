@@ -141,6 +141,13 @@ def test_templates_go_inside_articles_and_teasers_hide_no_story(spark):
     assert all(got[i] == f"Story {i}\n\nYes\n\n{i}" and got[10 + i] == f"A long story of day {i}\n\nTeaser {i}" for i in range(8))
 
 
+def test_boxes_of_small_sections_are_templates(spark):
+    # Made-up pages: ten sections of a host, each with a box of its own.
+    rows = [(i, f"http://a.org/{i}", f"<div><p>Story {i}</p></div><div>News of section {i % 10}</div>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_texts(pages).collect()} == {i: f"Story {i}" for i in range(60)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
