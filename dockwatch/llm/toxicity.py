@@ -32,8 +32,12 @@ STEMS = (3, 4, 5, 6, 7)
 
 
 def words_of(text: str | None) -> set[str]:
-    """The different words of a text in lower case, and their stems, marked by a star."""
-    words = set(WORDS.findall((text or "").lower()))
+    """The different words of a text in lower case."""
+    return set(WORDS.findall((text or "").lower()))
+
+
+def with_stems(words: set[str]) -> set[str]:
+    """The words and their stems, marked by a star."""
     stems = {word[:size] for word in words for size in STEMS if len(word) > size}
     return words.union([f"{stem}*" for stem in stems])
 
@@ -90,7 +94,7 @@ def telling_words(sample: DataFrame, most: int) -> list[str]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for toxic, texts in batch.groupby("toxic")["text"]:
-                seen = Counter(word for text in texts for word in words_of(text))
+                seen = Counter(word for text in texts for word in with_stems(words_of(text)))
                 yield pd.DataFrame({"word": list(seen), "toxic": toxic, "n": list(seen.values())})
 
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
@@ -125,16 +129,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[s
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = [words_of(text) & places.keys() for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "importance": batch["importance"], "words": [sorted(own) for own in kept]})
+            found = [words_of(text) for text in batch["text"]]
+            places_of = lambda words: [places[word] for word in with_stems(words) & places.keys()]
+            yield pd.DataFrame({"toxic": batch["toxic"], "importance": batch["importance"], "own": [places_of(words) for words in found],
+                                "twin": [places_of(swapped(words, groups)) for words in found]})
 
-    data = sample.select("toxic", "importance", "text").mapInPandas(reduce, "toxic int, importance double, words array<string>").toPandas()
+    data = sample.select("toxic", "importance", "text").mapInPandas(reduce, "toxic int, importance double, own array<int>, twin array<int>").toPandas()
     if data["toxic"].nunique() < 2:
         return {}, -3.0 if not data["toxic"].any() else 3.0
     rows, twins = np.zeros((2, len(data), len(words)))
-    for row, own in enumerate(data["words"]):
-        rows[row, [places[word] for word in own]] = 1
-        twins[row, [places[word] for word in swapped(set(own), groups)]] = 1
+    for row, (own, twin) in enumerate(zip(data["own"], data["twin"], strict=True)):
+        rows[row, np.array(own, int)] = 1
+        twins[row, np.array(twin, int)] = 1
     weights = fit_weights(rows, twins, data["toxic"].to_numpy(float), data["importance"].to_numpy())
     return {word: float(weight) for word, weight in zip(words, weights, strict=False)}, float(weights[-1])
 
@@ -149,7 +155,7 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float], thres
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            sums = np.array([intercept + sum(weights[word] for word in words_of(text) & weights.keys()) for text in texts], float)
+            sums = np.array([intercept + sum(weights[word] for word in with_stems(words_of(text)) & weights.keys()) for text in texts], float)
             yield pd.Series(1 / (1 + np.exp(-sums)))
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

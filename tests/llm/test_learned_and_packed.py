@@ -104,6 +104,16 @@ def test_swapped_identity_terms_keep_their_score(spark):
     assert {r.predicted for r in score_toxicity(texts, unlabelled).collect()} == {0}
 
 
+def test_stems_of_identity_terms_are_swapped_too(spark):
+    # Made-up sentences in which the labels are biased against one group; only the remarks are nasty.
+    rows = [("a nasty remark on muslims today", 1)] * 60 + [("report on muslims", 1)] * 60 + [("report on muslims", 0)] * 60 + [("report on christians", 0)] * 100 + [("news today", 0)] * 100
+    data = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(data.select("doc_id", "text"), data.select("doc_id", "toxic"))
+    texts = spark.createDataFrame([("report on muslims",), ("report on christians",)], "text string")
+    muslims, christians = [r.score for r in score_toxicity(texts, model).collect()]
+    assert abs(muslims - christians) < 0.05
+
+
 def test_main_text(spark):
     # Made-up pages.
     article = ("<!DOCTYPE html><title>T</title><body><nav><ul><li>Menu</ul></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p><b>One<br>two\n three<p>Four "
