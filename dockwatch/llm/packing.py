@@ -22,7 +22,7 @@ END_OF_TEXT = "<|endoftext|>"
 SEPARATOR = 0
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
-#: Times that unproven partitions exchange their pieces at most.
+#: Times that partitions exchange their pieces at most.
 EXCHANGES = 4
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
@@ -121,21 +121,20 @@ def pack_documents(docs: DataFrame, length: int = 2048, tokenizer_dir: str | Non
     """Pack all documents (``doc_id``, ``text``) into as few sequences of ``length`` tokens as possible.
 
     Returns one row per piece with its ``sequence_id`` and ``offset``. Partitions
-    are packed on their own. Where a partition's lower bound does not prove
-    its packing best, the pieces of its sequences with gaps are
-    exchanged with those of the other such partitions and packed again, as long as that saves
-    sequences. NULL and empty texts are a single separator; repeated rows are
+    are packed on their own. The pieces of all sequences with gaps are then
+    exchanged between the partitions and packed again, as long as that saves
+    sequences; a single partition whose lower bound proves its packing best is left. NULL and empty texts are a single separator; repeated rows are
     packed each. ``tokenizer_dir`` defaults to the TOKENIZER_DIR of the environment.
     """
     packed = packed_once(stored(cut_documents(docs, length, tokenizer_dir or os.environ["TOKENIZER_DIR"])), length, 0)
     sequences = lambda frame: frame.where("offset = 0").count()
     for deal in range(1, EXCHANGES + 1):
-        gaps = packed.where("not proven and not full")
+        gaps = packed.where("not full")
         before = sequences(gaps)
-        if not before:
+        if not before or gaps.agg(F.min("proven") & (F.count_distinct(F.shiftright("sequence_id", 28)) == 1)).first()[0]:
             break
         again = packed_once(gaps, length, deal)
         if sequences(again) >= before:
             break
-        packed = packed.where("proven or full").union(again)
+        packed = packed.where("full").union(again)
     return packed.drop("full", "proven")

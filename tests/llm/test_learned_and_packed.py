@@ -68,6 +68,15 @@ def test_exchange_never_needs_more_sequences(spark, monkeypatch):
 
 
 def test_languages(spark, data_root):
+def test_gaps_of_well_packed_partitions_are_filled_too(spark, monkeypatch):
+    from dockwatch.llm import packing
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 40)
+    pieces = spark.createDataFrame([(i, 0, 0, 1, i) for i in range(400)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    monkeypatch.setattr(packing, "cut_documents", lambda *_: pieces)
+    rows = packing.pack_documents(pieces, 16, "").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(400)) and len({r.sequence_id for r in rows}) == 25
+
+
     found = queries.document_languages(spark, f"{data_root}/sf0.01").join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id")
     held_out = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("rejected").cast("int"))).first()
     assert held_out[0] > 0.98 and held_out[1] < 0.01
