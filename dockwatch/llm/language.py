@@ -20,6 +20,8 @@ DISCOUNT = 0.75
 #: Share of the training documents held back to set the rejection limit, of languages with enough of them.
 CALIBRATION_SHARE = 0.1
 ENOUGH = 100
+#: Share of the held-back texts that set how far short texts may stray; the rest may be mislabelled.
+TRUSTED_SHARE = 0.95
 #: Characters that a score takes as independent evidence at most.
 EVIDENCE = 20
 OTHER_LETTER, SPACE = 0xFFFF, 32
@@ -171,7 +173,7 @@ def fit_languages(sample: DataFrame) -> tuple[LanguageModels, float, float]:
     middle = measures.agg(F.avg("own").alias("own"), F.avg("other").alias("other")).first()
     if middle["own"] is None:
         return models, -models.unseen, 0.0
-    slack = measures.agg(F.max((F.col("own") - middle["own"]) * F.col("root")).alias("slack")).first()["slack"]
+    slack = measures.agg(F.percentile_approx((F.col("own") - middle["own"]) * F.col("root"), TRUSTED_SHARE, 1_000_000).alias("slack")).first()["slack"]
     return models, (middle["own"] + middle["other"]) / 2, 2 * max(slack, 0.0)
 
 

@@ -5,13 +5,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dockwatch.llm import queries
-from dockwatch.llm.language import identify_languages
+from dockwatch.llm.language import fit_languages, identify_languages, letter_codes, training_sample
 from dockwatch.llm.packing import best_fit_decreasing, fewest_bins, pack_documents
 from dockwatch.llm.pages import main_texts
 from dockwatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -94,6 +95,16 @@ def test_odd_texts_get_a_defined_language(spark, data_root):
     assert identify_languages(docs.where("doc_id < 0"), labelled).count() == 0
 
 
+def test_wrong_labels_do_not_turn_rejection_off(spark, data_root):
+    labelled = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text", "lang")
+    # Made-up Polish texts, wrongly labelled.
+    polish = "Pchnąć w tę łódź jeża lub ośm skrzyń fig. Zażółć gęślą jaźń, a potem wróć szybko do domu przez wieś. "
+    wrong = spark.createDataFrame([("en", polish * 80, True), ("de", polish * 60, True)], "lang string, text string, held_back boolean")
+    models, limit, slack = fit_languages(training_sample(labelled, 2000).union(wrong))
+    means, sizes = models.cross_entropies(pd.Series([polish * 5]), letter_codes())
+    assert means.min() > limit + slack / np.sqrt(sizes[0])
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     found = queries.document_toxicity(spark, f"{data_root}/sf0.1").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").where("held_out")
     counts = {(r.toxic, r.predicted): r["count"] for r in found.groupBy("toxic", "predicted").count().collect()}
