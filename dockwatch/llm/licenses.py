@@ -64,6 +64,8 @@ def word_frequencies(docs: DataFrame, vocabulary: Sequence[str]) -> dict[str, in
 def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     """(doc_id, text_key, label, containment) of sentences that hold enough of a notice's words.
 
+    A sentence ends at its mark or a blank line; notices are often wrapped over several lines.
+
     An exact set-similarity join. Words are ordered from the rarest in the
     corpus. Two sets that share enough words must share one among their
     first few, so sentences and notices meet on those prefix words only. Length and
@@ -84,7 +86,7 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], threshol
     prefix_words = F.array(*[F.lit(word) for word in sorted({row[-1] for row in rows})])
 
     sentences = (docs.where(F.arrays_overlap("words", prefix_words))
-                 .select("doc_id", "text_key", F.explode(F.split("text", r"\n|[.!?][\x20\x09-\x0D]+")).alias("sentence"))
+                 .select("doc_id", "text_key", F.explode(F.split("text", r"\n[\x20\x09-\x0D]*\n|[.!?][\x20\x09-\x0D]+")).alias("sentence"))
                  .select("doc_id", "text_key", plain_words(F.col("sentence")).alias("found"))
                  .where(F.arrays_overlap("found", prefix_words))
                  .select("doc_id", "text_key", F.array_intersect(F.array(*[F.lit(word) for word in order]), "found").alias("block"))
