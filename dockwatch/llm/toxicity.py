@@ -20,9 +20,8 @@ IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "atheist"), ("gay", "straight", "lesbian", "bisexual"),
     ("transgender", "cisgender"), ("immigrants", "natives"), ("disabled", "deaf", "blind"), ("old", "young"),
 )
-#: Labelled documents of each class that the classifier is fitted to, and its most words.
+#: Labelled documents of each class that the classifier is fitted to.
 TRAINING_DOCUMENTS = 6000
-MAX_WORDS = 300
 #: Weight of the penalty on score changes by swapped terms, and on large word weights.
 SWAP_PENALTY = 10.0
 SIZE_PENALTY = 0.002
@@ -48,25 +47,56 @@ def swapped(words: set[str], groups: Sequence[Sequence[str]]) -> set[str]:
     return {following.get(word, word) for word in words}
 
 
-def fit_weights(rows: np.ndarray, twins: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Weights and intercept of a logistic regression by Newton's method.
+def fit_weights(own: Sequence[np.ndarray], twins: Sequence[np.ndarray], labels: np.ndarray, importance: np.ndarray, size: int) -> np.ndarray:
+    """Weights of ``size`` features and intercept of a logistic regression by Newton's method.
 
-    ``twins`` are the rows with identity terms swapped. The squared change of
-    the score between a row and its twin is part of the loss.
+    ``own`` holds the features of each document, ``twins`` those with identity
+    terms swapped. The squared change of the score between the two is part of
+    the loss. Only features that occur are stored, and each step is solved by
+    conjugate gradients, so that thousands of features fit.
     """
-    change = (rows - twins)[(rows != twins).any(axis=1)]
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
-    fixed = SIZE_PENALTY * np.eye(rows.shape[1])
-    fixed[-1, -1] = 1e-6
-    fixed[:-1, :-1] += SWAP_PENALTY * change.T @ change
-    weights = np.zeros(rows.shape[1])
+    def entries(found: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(found)), [len(places) for places in found]), np.concatenate([*found, []]).astype(int)
+
+    count = len(own)
+    rows, columns = entries(own)
+    lost, gained = (entries([np.setdiff1d(a, b) for a, b in zip(*pair, strict=True)]) for pair in ((own, twins), (twins, own)))
+    changed, places = np.append(lost[0], gained[0]), np.append(lost[1], gained[1])
+    signs = np.repeat([1.0, -1.0], [len(lost[0]), len(gained[0])])
+    fixed = np.append(np.full(size, SIZE_PENALTY), 1e-6)
+    scores = lambda weights: np.bincount(rows, weights[columns], count) + weights[-1]
+    by_feature = lambda values: np.append(np.bincount(columns, values[rows], size), values.sum())
+
+    def penalty(weights: np.ndarray) -> np.ndarray:
+        change = np.bincount(changed, signs * weights[places], count)
+        return fixed * weights + SWAP_PENALTY * np.bincount(places, signs * change[changed], size + 1)
+
+    def loss(weights: np.ndarray) -> float:
+        found = scores(weights)
+        return importance @ (np.logaddexp(0, found) - labels * found) + weights @ penalty(weights) / 2
+
+    weights = np.zeros(size + 1)
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (importance * (chance - labels)) + fixed @ weights
-        curve = (rows * (importance * chance * (1 - chance))[:, None]).T @ rows + fixed
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
+        chance = 1 / (1 + np.exp(-np.clip(scores(weights), -30, 30)))
+        curve = importance * chance * (1 - chance)
+        scale = by_feature(curve) + fixed + SWAP_PENALTY * np.bincount(places, minlength=size + 1)
+        rest = by_feature(importance * (chance - labels)) + penalty(weights)
+        step, enough = np.zeros(size + 1), 1e-5 * np.linalg.norm(rest)
+        way = rest / scale
+        left = rest @ way
+        for _ in range(1000):
+            if np.linalg.norm(rest) <= enough:
+                break
+            bent = by_feature(curve * scores(way)) + penalty(way)
+            length = left / (way @ bent)
+            step, rest = step + length * way, rest - length * bent
+            before, left = left, rest @ (rest / scale)
+            way = rest / scale + left / before * way
+        now = loss(weights)
+        while loss(weights - step) > now and np.abs(step).max() >= 1e-5:
+            step /= 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-5:
             break
     return weights
 
@@ -85,8 +115,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return docs.select("doc_id", "text").join(chosen, "doc_id")
 
 
-def telling_words(sample: DataFrame, most: int) -> list[str]:
-    """Words that occur in more toxic documents than chance explains, the clearest first.
+def telling_words(sample: DataFrame) -> list[str]:
+    """Words that occur in more toxic documents than chance explains.
 
     The limit on the log-likelihood ratio grows with the number of words
     tried, so that about none passes by chance.
@@ -111,37 +141,33 @@ def telling_words(sample: DataFrame, most: int) -> list[str]:
                  + part(rest_bad, rest * share) + part(rest_good, rest * (1 - share)))
     limit = 2 * np.log(counts.count()) + 2
     found = counts.withColumn("ratio", ratio).where((F.col("bad") > both * share) & (F.col("ratio") > float(limit)))
-    return [row["word"] for row in found.orderBy(F.desc("ratio"), "word").limit(most).collect()]
+    return [row["word"] for row in found.select("word").collect()]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_TERMS,
                  most: int = TRAINING_DOCUMENTS) -> tuple[dict[str, float], float]:
     """Weights of words and stems, and intercept, learned from ``labels`` (``doc_id``, ``toxic``).
 
-    Fitted on the driver to about ``most`` documents of each class, each reduced to at
-    most ``MAX_WORDS`` telling words and the identity terms. A document counts
+    Fitted on the driver to about ``most`` documents of each class, each reduced
+    to its telling words and identity terms. A document counts
     for what it holds, however often or long.
     """
     sample = stored(labelled_sample(docs, labels, most))
     terms = sorted({term for group in groups for term in group})
-    words = sorted({*telling_words(sample, MAX_WORDS), *terms})
-    places = {word: k for k, word in enumerate(words)}
+    words = sorted({*telling_words(sample), *terms})
+    places, known = {word: k for k, word in enumerate(words)}, frozenset(words)
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [words_of(text) for text in batch["text"]]
-            places_of = lambda words: [places[word] for word in with_stems(words) & places.keys()]
+            places_of = lambda words: [places[word] for word in with_stems(words) & known]
             yield pd.DataFrame({"toxic": batch["toxic"], "importance": batch["importance"], "own": [places_of(words) for words in found],
                                 "twin": [places_of(swapped(words, groups)) for words in found]})
 
     data = sample.select("toxic", "importance", "text").mapInPandas(reduce, "toxic int, importance double, own array<int>, twin array<int>").toPandas()
     if data["toxic"].nunique() < 2:
         return {}, -3.0 if not data["toxic"].any() else 3.0
-    rows, twins = np.zeros((2, len(data), len(words)))
-    for row, (own, twin) in enumerate(zip(data["own"], data["twin"], strict=True)):
-        rows[row, np.array(own, int)] = 1
-        twins[row, np.array(twin, int)] = 1
-    weights = fit_weights(rows, twins, data["toxic"].to_numpy(float), data["importance"].to_numpy())
+    weights = fit_weights(data["own"], data["twin"], data["toxic"].to_numpy(float), data["importance"].to_numpy(), len(words))
     return {word: float(weight) for word, weight in zip(words, weights, strict=False)}, float(weights[-1])
 
 
@@ -151,11 +177,12 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float], thres
     NULL and empty texts get the score of a text without telling words.
     """
     weights, intercept = model
+    known = frozenset(weights)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            sums = np.array([intercept + sum(weights[word] for word in with_stems(words_of(text)) & weights.keys()) for text in texts], float)
+            sums = np.array([intercept + sum(weights[word] for word in with_stems(words_of(text)) & known) for text in texts], float)
             yield pd.Series(1 / (1 + np.exp(-sums)))
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -68,7 +68,6 @@ def test_exchange_never_needs_more_sequences(spark, monkeypatch):
     assert sorted(r.doc_id for r in rows) == list(range(400)) and len({r.sequence_id for r in rows}) <= alone
 
 
-def test_languages(spark, data_root):
 def test_gaps_of_well_packed_partitions_are_filled_too(spark, monkeypatch):
     from dockwatch.llm import packing
     monkeypatch.setattr(packing, "PIECES_PER_TASK", 40)
@@ -78,6 +77,7 @@ def test_gaps_of_well_packed_partitions_are_filled_too(spark, monkeypatch):
     assert sorted(r.doc_id for r in rows) == list(range(400)) and len({r.sequence_id for r in rows}) == 25
 
 
+def test_languages(spark, data_root):
     found = queries.document_languages(spark, f"{data_root}/sf0.01").join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id")
     held_out = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("rejected").cast("int"))).first()
     assert held_out[0] > 0.98 and held_out[1] < 0.01
@@ -134,6 +134,17 @@ def test_stems_of_identity_terms_are_swapped_too(spark):
     assert abs(muslims - christians) < 0.05
 
 
+def test_rare_insults_count_among_many(spark):
+    # Made-up words stand for the insults of many languages.
+    random = np.random.default_rng(5)
+    insults = ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(150)]
+    rows = [(f"you {word} again", 1) for word in insults for _ in range(20)] + [("you again", 0)] * 3000
+    data = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(data.select("doc_id", "text"), data.select("doc_id", "toxic"))
+    texts = spark.createDataFrame([(f"such a {word}",) for word in insults], "text string")
+    assert {r.predicted for r in score_toxicity(texts, model).collect()} == {1}
+
+
 def test_main_text(spark):
     # Made-up pages.
     article = ("<!DOCTYPE html><title>T</title><body><nav><ul><li>Menu</ul></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p><b>One<br>two\n three<p>Four "
