@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.llm.encoders import ByteEncoder, text_parts
 from dockwatch.llm.storage import stored
 
-#: Split pattern and end-of-text mark that belong to the byte-level vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 #: Id put behind every document.
 SEPARATOR = 0
 #: Pieces that one task packs.
@@ -27,18 +23,10 @@ EXCHANGES = 4
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
-def tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of ``byte_bpe_50k`` as an encoder."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
-def token_ids(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
+def token_ids(encoder: ByteEncoder, text: str | None) -> np.ndarray:
     """Ids of a whole text and the separator, as little-endian 32-bit numbers."""
-    text = text or ""
-    ids = encoder.encode(text, allowed_special="all") if END_OF_TEXT in text else encoder.encode_ordinary(text)
-    return np.array([*ids, SEPARATOR], "<u4")
+    parts = [np.array(encoder.ids(part, special=True), "<u4") for part in text_parts(text or "")]
+    return np.append(np.concatenate(parts), np.array([SEPARATOR], "<u4"))
 
 
 def cut_documents(docs: DataFrame, length: int, tokenizer_dir: str) -> DataFrame:
@@ -48,7 +36,7 @@ def cut_documents(docs: DataFrame, length: int, tokenizer_dir: str) -> DataFrame
     """
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = tokenizer(tokenizer_dir)
+        encoder = ByteEncoder(tokenizer_dir)
         for texts in batches:
             cut = []
             for text in texts:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.llm.alignment import align_tokenizers, with_link_counts
 from dockwatch.llm.embeddings import near_vectors
 from dockwatch.llm.language import identify_languages
 from dockwatch.llm.licenses import find_licenses
 from dockwatch.llm.mixing import mix_sources, sized
 from dockwatch.llm.packing import pack_documents
 from dockwatch.llm.pages import main_texts
+from dockwatch.llm.phrases import mine_collocations
 from dockwatch.llm.quality import judge_documents
+from dockwatch.llm.repeats import remove_repeats
 from dockwatch.llm.simhash import fingerprints, near_duplicate_groups
 from dockwatch.llm.storage import stored
 from dockwatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -88,3 +91,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     model = fit_toxicity(docs, table(spark, folder, "labels").where(fold(3) != 1).select("doc_id", "toxic"))
     return score_toxicity(docs, model).select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two or three words that stand together most, by language."""
+    return mine_collocations(table(spark, folder, "documents"), longest=3, least=10)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of 20 words found earlier, and a checksum of the rest."""
+    size = lambda removed: F.aggregate(removed, F.lit(0).cast("long"), lambda total, gap: total + gap["behind"] - gap["first"])
+    return remove_repeats(table(spark, folder, "documents"), window=20).select(
+        "doc_id", "n_words", size("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers fit together in every document."""
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(align_tokenizers(table(spark, folder, "documents")).withColumn("groups_sha256", groups).drop("groups"))
+    return with_link_counts(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

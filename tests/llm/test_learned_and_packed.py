@@ -23,6 +23,7 @@ def test_packed_pieces_hold_every_token_once(spark, data_root):
     odd = [None, "", " ", "<|endoftext|> in a text", "a<|endoftext|>", "Ünï 世界    😀😀 x\r\n\n y  z ", "don't I'LL we've", "x" * 5000, "word " * 9000,
            "؀̧ ١٢٣ ½ ǅ ﻿\x00   end\t\t", "a b"]
     docs = spark.createDataFrame([(None if i == 4 else i, text) for i, text in enumerate(odd)] + [(10, "a b")] * 3, "doc_id long, text string")
+    docs = docs.union(spark.createDataFrame([(50, " " * 2_000_000 + "a"), (51, "\n" * 2_000_000)], docs.schema))
     docs = docs.union(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select(F.col("doc_id") + 100, "text"))
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = defaultdict(int)
