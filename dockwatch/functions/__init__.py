@@ -13,7 +13,7 @@ from dockwatch.functions.fields import (
     try_text_to_wall_clock,
     utc_date,
 )
-from dockwatch.functions.payload import is_blank, is_exact_json, is_json_array, payload_reason
+from dockwatch.functions.payload import is_blank, is_exact_json, is_json_array, payload_content, payload_reason
 
 __all__ = [
     "epoch_to_wall_clock",
@@ -22,6 +22,7 @@ __all__ = [
     "is_integer_text",
     "is_json_array",
     "json_text",
+    "payload_content",
     "payload_reason",
     "quoted_numbers",
     "station_key",

@@ -3,7 +3,9 @@
 Spark's JSON parser stops at the end of the first complete value and ignores
 what follows, so ``[1] junk`` would parse. A body is exactly one well-formed
 JSON value when it still parses wrapped both as an array element and as an
-object member: trailing text can never be valid in both positions.
+object member: trailing text can never be valid in both positions. A record that
+repeats a key is not well-formed here, so its chunk is refused whole: which of the
+values the feed meant can't be told.
 """
 
 from __future__ import annotations
@@ -33,3 +35,9 @@ def payload_reason(body: Column) -> Column:
     """NULL for a JSON array, else 'invalid_json' or 'not_array'."""
     return (F.when(~is_exact_json(body), F.lit("invalid_json"))
             .when(~F.ltrim(body, F.lit(" \t\r\n")).startswith("["), F.lit("not_array")))
+
+
+def payload_content(http_status: Column, body: Column) -> Column:
+    """What a fetched chunk holds: 'array', 'failed' (no answer or an empty one), 'invalid_json' or 'not_array'."""
+    failed = F.coalesce((http_status != 200) | is_blank(body), F.lit(True))
+    return F.when(failed, F.lit("failed")).otherwise(F.coalesce(payload_reason(body), F.lit("array")))

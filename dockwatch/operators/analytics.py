@@ -192,3 +192,17 @@ def station_churn_by_day(station_history: DataFrame) -> DataFrame:
                     F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations"),
                     F.coalesce("appeared", F.lit(0)).cast("bigint").alias("appeared"),
                     F.coalesce("vanished", F.lit(0)).cast("bigint").alias("vanished")))
+
+
+def docks_per_inhabitant_by_city(stations: DataFrame, fact: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every commune's stations with a current reading, their capacity, and docks per 1000 inhabitants.
+
+    A commune without stations has 0 docks; one whose stations have no known capacity has NULL.
+    """
+    docks = (fact.select(F.col("station_id").alias("id"), "city_id").join(stations.select("id", "capacity"), "id", "left")
+             .groupBy(F.col("city_id").alias("id")).agg(F.count(F.lit(1)).alias("stations"), F.sum("capacity").alias("total_capacity")))
+    joined = cities.select("id", "name", "nb_inhabitants").join(docks, "id", "left")
+    capacity = F.when(F.col("stations").isNull(), F.lit(0)).otherwise(F.col("total_capacity")).cast("bigint")
+    return (joined.withColumns({"total_capacity": capacity, "stations": F.coalesce("stations", F.lit(0)).cast("bigint")})
+            .withColumn("docks_per_1000", F.when(F.col("nb_inhabitants") > 0, 1000.0 * F.col("total_capacity") / F.col("nb_inhabitants")))
+            .select("id", "name", "nb_inhabitants", "stations", "total_capacity", "docks_per_1000"))

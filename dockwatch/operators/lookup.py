@@ -36,14 +36,13 @@ def lookup_rows(city_rows: DataFrame, networks: DataFrame) -> DataFrame:
 def fill_city_codes(stations: DataFrame, lookup: DataFrame, on: list[str] | None = None) -> DataFrame:
     """Keep a station's own commune code, else take the code of its city name.
 
-    Every station row is joined on its city name (plus any extra ``on``
-    columns); a name matching several communes therefore repeats the station,
+    Only stations without a code are joined, on their city name and any extra ``on``
+    columns. A name matching several communes repeats such a station,
     which the key check before the merge rejects.
     """
-    cols = stations.columns
-    joined = stations.join(lookup, ["city_name", *(on or [])], "left")
-    return joined.select(*[F.coalesce(F.col("city_code"), F.col("insee_code")).alias("city_code")
-                           if c == "city_code" else F.col(c) for c in cols])
+    found = stations.where("city_code is null").drop("city_code").join(lookup, ["city_name", *(on or [])], "left")
+    found = found.withColumnRenamed("insee_code", "city_code").select(*stations.columns)
+    return stations.where("city_code is not null").unionByName(found)
 
 
 def lookup_name_conflicts(city_history: DataFrame, networks: DataFrame) -> DataFrame:

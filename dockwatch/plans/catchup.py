@@ -24,7 +24,6 @@ concerned is written.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 from dataclasses import dataclass
 
@@ -40,8 +39,10 @@ from dockwatch.operators.quality import DataQualityError, checked_days, writable
 from dockwatch.operators.quality import assert_references as _assert_references
 from dockwatch.operators.quality import assert_writable as _assert_writable
 from dockwatch.operators.staging import STG_READING_COLUMNS, STG_STATION_COLUMNS, station_records, stg_city
-from dockwatch.plans.warehouse import COMMUNE_BASE, RAW, STAR, PendingRuns, Warehouse
+from dockwatch.plans.warehouse import RAW, Warehouse, part_name
 
+#: Commune codes, of about 20 bytes each, up to which all tasks get the whole table of them.
+CODES_SENT = 500_000
 CITY, STATION, READING = "consolidate_city", "consolidate_station", "consolidate_station_statement"
 
 
@@ -81,7 +82,7 @@ def _write_history(wh: Warehouse, table: str, old: DataFrame, staged: DataFrame,
                    staged_days: set[dt.date]) -> None:
     keys = schemas.KEYS[table][0]
     replaced = old.where(_in("created_date", staged_days))
-    wh.replace_partitions(table, merge_by_key(replaced, staged, keys))
+    wh.replace_parts(table, merge_by_key(replaced, staged, keys), filled=map(part_name, staged_days))
 
 
 @dataclass(frozen=True)
@@ -101,60 +102,36 @@ def catch_up(wh: Warehouse, networks: DataFrame, days: list[dt.date], *, star: b
 
     ``star=False`` maintains the histories only. ``strict=False`` writes
     without the key, NOT NULL and reference gates, for inspecting what a
-    rejected load would have produced.
+    rejected load would have produced. All tables become current together.
     """
-    marks = apply_histories(wh, networks, days, strict=strict)
-    if star and marks is not None:
-        apply_star(wh, marks, strict=strict)
-
-
-def _started(wh: Warehouse, days: list[dt.date], strict: bool) -> PendingRuns:
-    """The stored state from which runs not yet in the star begin, these days included.
-
-    Written before the first history changes. After a stop, the histories may
-    have moved on, so the runs are applied again from the marks, communes and
-    star snapshots of that state; applying them twice changes nothing.
-    """
-    runs = wh.pending()
-    if runs is not None:
-        wh.return_to(runs.versions)
-        runs = dataclasses.replace(runs, days=sorted({*runs.days, *days}))
-    else:
-        marks = {table: high_water_mark(wh.read(table), "created_date") for table in (CITY, STATION, READING)}
-
-        def fault(table: str, dimension: str) -> str | None:
-            """Only runs before the mark read the stored rows of that day."""
-            if not strict or days[0] >= marks[table]:
-                return None
-            stored = wh.read(table).where(F.col("created_date") == F.lit(marks[table])).select("id", "created_date")
-            return writable_fault(stored, dimension, ["id", "created_date"], ["id"])
-
-        wh.create(COMMUNE_BASE)
-        wh.reset(COMMUNE_BASE)
-        wh.replace_partitions(COMMUNE_BASE, wh.read(CITY).where(F.col("created_date") == F.lit(marks[CITY])))
-        versions = {table: wh.current_version(table) for table in STAR if wh.exists(table)}
-        runs = PendingRuns(days, marks[CITY], marks[STATION], marks[READING], fault(CITY, "dim_city"), fault(STATION, "dim_station"),
-                           {table: version for table, version in versions.items() if version is not None})
-    wh.set_pending(runs)
-    return runs
+    with wh.change():
+        marks = apply_histories(wh, networks, days, strict=strict)
+        if star and marks is not None:
+            apply_star(wh, marks, strict=strict)
 
 
 def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
                     strict: bool = True) -> RunMarks | None:
-    """Merge the runs of ``days`` into the three histories; None when there is no day."""
+    """Merge the runs of ``days`` into the three histories; None when there is no day.
+
+    Tables read here keep their rows while the histories are written.
+    """
     days = sorted(set(days))
     if not days:
         return None
     spark = wh.spark
     city0, station0, reading0 = wh.read(CITY), wh.read(STATION), wh.read(READING)
-    start = _started(wh, days, strict)
-    days, mc, ms, mr = start.days, start.city_mark, start.station_mark, start.reading_mark
-    raw = wh.read(RAW).where(_in("date", days))
-    commune_base = wh.read(COMMUNE_BASE)
+    mc, ms, mr = (high_water_mark(table, "created_date") for table in (city0, station0, reading0))
+    raw = wh.read(RAW, days)
     city_taken = [d for d in days if d >= mc]
     station_taken = [d for d in days if d >= ms]
     reading_taken = [d for d in days if d >= mr]
 
+    def snapshot_fault(history: DataFrame, mark: dt.date, dimension: str) -> str | None:
+        """Fault of the stored rows of the newest day, which runs before that day would merge."""
+        return writable_fault(history.where(F.col("created_date") == F.lit(mark)).select("id", "created_date"), dimension,
+                              ["id", "created_date"], ["id"])
+
     # Communes.
     staged_city = stg_city(raw.where(_in("date", city_taken))).persist(StorageLevel.MEMORY_AND_DISK)
     city_days = checked_days(staged_city, CITY, *schemas.KEYS[CITY], "created_date", strict)
@@ -163,12 +140,11 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
     early_city = {nc[d] for d in days if nc[d] > d and nc[d] in city_days}
     faults = []
     if early_city and strict:
-        faults.append(start.city_fault)
+        faults.append(snapshot_fault(city0, mc, "dim_city"))
     early_lookup_days = {nc[d] for d in station_taken if nc[d] > d and nc[d] in city_days}
     early_lookup = None
     if early_lookup_days:
-        early_lookup = (lookup_rows(commune_base.where(_in("created_date", early_lookup_days)), networks)
-                        .withColumn("early", F.lit(True)).checkpoint())
+        early_lookup = lookup_rows(city0.where(_in("created_date", early_lookup_days)), networks).withColumn("early", F.lit(True))
     _write_history(wh, CITY, city0, staged_city, city_days)
     staged_city.unpersist()
 
@@ -191,7 +167,7 @@ def apply_histories(wh: Warehouse, networks: DataFrame, days: list[dt.date], *,
     ns = newest_after_runs(days, ms, station_days)
     early_station = {ns[d] for d in days if ns[d] > d and ns[d] in station_days}
     if early_station and strict:
-        faults.append(start.station_fault)
+        faults.append(snapshot_fault(station0, ms, "dim_station"))
     _write_history(wh, STATION, station0, stations, station_days)
     stations.unpersist()
 
@@ -246,8 +222,12 @@ def apply_star(wh: Warehouse, marks: RunMarks, *, strict: bool = True) -> None:
     stations = (wh.read(STATION).where(_in("created_date", reading_days))
                 .select(F.col("id").alias("station_id"), "created_date", "city_code"))
     paired = readings.join(stations, ["station_id", "created_date"], "inner").join(r_map, "created_date")
-    resolved = paired.join(first_known, paired["city_code"] == first_known["id"], "left")
-    candidates = resolved.select(
+    # Commune codes are resolved once each. Their table is small enough to be sent to the readings.
+    codes = (stations.select("city_code").distinct().join(first_known, F.col("city_code") == F.col("id"))
+             .select("city_code", "known_from").checkpoint())
+    if codes.count() <= CODES_SENT:
+        codes = F.broadcast(codes)
+    candidates = paired.join(codes, "city_code", "left").select(
         "station_id",
         F.when(F.col("known_from") <= F.col("known_by"), F.col("city_code")).alias("city_id"),
         "bicycle_docks_available", "bicycle_available", "last_statement_date", "created_date",
@@ -260,6 +240,5 @@ def apply_star(wh: Warehouse, marks: RunMarks, *, strict: bool = True) -> None:
             _assert_references(latest, wh.read("dim_station"), wh.read("dim_city"))
         wh.publish("fact_station_statement",
                    merge_by_key(wh.read("fact_station_statement"), latest, ["station_id"]))
-        wh.set_pending(None)
     finally:
         candidates.unpersist()

@@ -9,6 +9,7 @@ Warehouses live below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from dockwatch.operators.merge import high_water_mark, latest_snapshot
 from dockwatch.operators.staging import stg_city as stage_cities
 from dockwatch.operators.staging import stg_station as stage_stations
 from dockwatch.operators.staging import stg_station_statement as stage_readings
-from dockwatch.plans import refresh
-from dockwatch.plans.catchup import apply_histories, apply_star
+from dockwatch.plans import feeds, refresh
 from dockwatch.plans.warehouse import FETCHED_READINGS, QUARANTINE, RAW, Warehouse
 from dockwatch.session import warehouse_root
 from dockwatch.streaming import start_station_feed_landing, start_station_refresh
@@ -42,28 +42,21 @@ def _build(spark: SparkSession, data_dir: str, purpose: str, job) -> Warehouse:
         return wh
 
 
-_marks: dict[str, object] = {}
-_star_done: set[str] = set()
+def current_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse after the daily job has run over every landed fetch, star included."""
+    return _build(spark, data_dir, "incremental", refresh.incremental_refresh)
 
 
 def history_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse once every landed day has been merged into the histories."""
-    def job(wh: Warehouse, inputs: FeedInputs) -> None:
-        refresh.prepare(wh, inputs)
-        refresh.land(wh, inputs)
-        _marks[wh.root] = apply_histories(wh, inputs.networks, refresh.landed_days(wh))
-    return _build(spark, data_dir, "incremental", job)
-
-
-def current_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse after the daily job has run over every landed fetch, star included."""
-    wh = history_warehouse(spark, data_dir)
-    with _lock:
-        if wh.root not in _star_done:
-            if _marks[wh.root] is not None:
-                apply_star(wh, _marks[wh.root])
-            _star_done.add(wh.root)
-    return wh
+    """The same warehouse; if its star is refused, one that keeps the histories only."""
+    try:
+        return current_warehouse(spark, data_dir)
+    except quality.DataQualityError:
+        def job(wh: Warehouse, inputs: FeedInputs) -> None:
+            refresh.prepare(wh, inputs)
+            refresh.land(wh, inputs)
+            refresh.catch_up(wh, inputs.networks, refresh.landed_days(wh), star=False)
+        return _build(spark, data_dir, "histories", job)
 
 
 def unchecked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -180,6 +173,11 @@ def unreadable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.unreadable_readings(_fetched_readings(spark, data_dir))
 
 
+def daily_station_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station lacked bikes or free docks every day, and the bikes taken and returned."""
+    return intraday.daily_performance(_fetched_readings(spark, data_dir))
+
+
 def empty_station_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how long each station had no bikes."""
     return intraday.empty_spells(_fetched_readings(spark, data_dir))
@@ -312,6 +310,20 @@ def nearest_station_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_station_with_bikes(map_station(spark, data_dir))
 
 
+def docks_per_inhabitant_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Docks of every commune beside its population."""
+    wh = current_warehouse(spark, data_dir)
+    return analytics.docks_per_inhabitant_by_city(wh.read("dim_station"), wh.read("fact_station_statement"), wh.read("dim_city"))
+
+
+def retire_vanished_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a warehouse of its own up to date and take vanished stations out of it; the stations removed."""
+    inputs = _inputs(spark, data_dir)
+    wh = Warehouse(spark, warehouse_root(spark, data_dir, f"retired-{uuid.uuid4().hex}"))
+    refresh.incremental_refresh(wh, inputs)
+    return feeds.retire_vanished_stations(wh, inputs.networks)
+
+
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = current_warehouse(spark, data_dir)
     return analytics.stale_stations(wh.read("dim_station"), wh.read("fact_station_statement"))

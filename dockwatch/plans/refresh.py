@@ -13,7 +13,8 @@ A history merge happens only when ``D`` is on or after that history's
 newest stored day (its high-water mark, read from the stored table), so late
 old days change raw data but not history. Every write is preceded by key,
 NOT NULL and reference checks; a failed check raises before anything is
-written, leaving the target as it was. Runs are idempotent: rerunning a day
+written. All tables of a job become current together once it has finished, so a refused or
+stopped one leaves them as they were. Runs are idempotent: rerunning a day
 rewrites the same rows.
 """
 
@@ -21,22 +22,34 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.operators.intraday import fetched_readings
 from dockwatch.operators.quality import assert_writable
 from dockwatch.plans.catchup import catch_up
-from dockwatch.plans.warehouse import FETCHED_READINGS, LANDING_LOG, LANDING_RUNS, QUARANTINE, RAW, Warehouse
-from dockwatch.schemas import COMMUNE_FEED
-from dockwatch.sources import (
-    FeedInputs,
-    land_commune_feed,
-    land_station_feeds,
-    quarantine_chunks,
+from dockwatch.plans.warehouse import (
+    FETCHED_READINGS,
+    LANDING_INDEX,
+    LANDING_RUNS,
+    QUARANTINE,
+    RAW,
+    Warehouse,
+    part_name,
+)
+from dockwatch.schemas import COMMUNE_FEED, columns
+from dockwatch.schemas import LANDING_INDEX as LANDING_INDEX_SCHEMA
+from dockwatch.sources import FeedInputs
+from dockwatch.sources.landing import (
+    FETCH_KEY,
+    empty_rows,
+    fetch_summary,
+    raw_rows,
+    refused,
+    unfetched_feed_days,
+    with_content,
 )
-
 
 HISTORY_TABLES = ("consolidate_city", "consolidate_station", "consolidate_station_statement")
 STAR_TABLES = ("dim_city", "dim_station", "fact_station_statement")
@@ -47,78 +60,131 @@ def prepare(wh: Warehouse, inputs: FeedInputs, *, seed: bool = True) -> None:
 
     With ``seed=False`` new histories start empty.
     """
-    wh.create(RAW)
-    wh.create(QUARANTINE)
-    wh.create(LANDING_LOG)
-    wh.create(LANDING_RUNS)
     stored = {"consolidate_city": inputs.commune_days,
               "consolidate_station": inputs.station_days,
               "consolidate_station_statement": inputs.reading_days}
-    for table in HISTORY_TABLES:
-        wh.create(table, stored[table] if seed else None)
-    for table in STAR_TABLES:
-        wh.create(table)
+    with wh.change():
+        for table in (RAW, QUARANTINE, LANDING_INDEX, LANDING_RUNS, *STAR_TABLES):
+            wh.create(table)
+        for table in HISTORY_TABLES:
+            wh.create(table, stored[table] if seed else None)
 
 
-def landed_rows(inputs: FeedInputs) -> DataFrame:
-    """Raw rows of every station feed and of the commune list."""
-    return (land_station_feeds(inputs.feed_documents, inputs.networks)
-            .unionByName(land_commune_feed(inputs.commune_documents)))
+def input_chunks(inputs: FeedInputs) -> dict[str, DataFrame]:
+    """All fetched chunks by the table that holds them, the commune list under its feed name."""
+    return {"feed_documents": inputs.feed_documents,
+            "commune_documents": inputs.commune_documents.withColumn("feed_name", F.lit(COMMUNE_FEED))}
 
 
-def refused_chunks(inputs: FeedInputs) -> DataFrame:
-    feeds = inputs.networks.select("feed_name")
-    station_chunks = inputs.feed_documents.join(feeds, "feed_name", "left_semi")
-    return (quarantine_chunks(station_chunks, "feed_documents")
-            .unionByName(quarantine_chunks(inputs.commune_documents, "commune_documents")))
+def input_files(chunks: DataFrame) -> dict[int, str] | None:
+    """Path of every file read for ``chunks`` by a number that changes with the file or with how it is read.
+
+    Needs no column of the file. None for rows that come from no file.
+    """
+    if not chunks.inputFiles():
+        return None
+    try:
+        found = chunks.select(F.col("_metadata.file_path").alias("path"), file_number(chunks).alias("file")).distinct().collect()
+    except AnalysisException:  # rows of several scans
+        return None
+    return {row["file"]: row["path"] for row in found}
+
+
+def file_number(chunks: DataFrame) -> Column:
+    return F.xxhash64(F.lit(chunks.semanticHash()), *[F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")])
+
+
+def index_chunks(wh: Warehouse, inputs: FeedInputs) -> None:
+    """Bring the index of all chunks up to date, reading the bodies of new and changed files only."""
+    for source, chunks in input_chunks(inputs).items():
+        known = wh.read(LANDING_INDEX).where(F.col("source") == source)
+        before = {row["file"] for row in known.select("file").distinct().collect()}
+        files = input_files(chunks)
+        if files is not None and files.keys() == before:
+            continue
+        new = chunks.withColumn("file", F.lit(None).cast("bigint"))
+        if files is not None:
+            paths = [path for number, path in files.items() if number not in before]
+            # A scan of all files needs no list of them.
+            new = chunks if not before else chunks.where(F.col("_metadata.file_path").isin(paths))
+            new = new.withColumn("file", file_number(chunks))
+        read = with_content(new, "file", F.xxhash64("doc_id", "fetched_at", "http_status", "body").alias("fingerprint"),
+                            F.json_array_length("body").cast("long").alias("records"))
+        read = read.select(F.lit(source).alias("source"), "*").select(*columns(LANDING_INDEX_SCHEMA)).checkpoint()
+        gone = F.coalesce(~F.col("file").isin(list(files or ())), F.lit(True))
+        days = [row[0] for row in read.union(known.where(gone)).select("load_date").distinct().collect()]
+        kept = wh.read(LANDING_INDEX, days).where((F.col("source") != source) | ~gone)
+        wh.replace_parts(LANDING_INDEX, kept.union(read), emptied=map(part_name, days))
+
+
+def feed_day_fetches(wh: Warehouse, networks: DataFrame) -> DataFrame:
+    """The fetch that counts for every feed-day that the raw table should hold, one row each.
+
+    ``fetched_at`` is NULL for a configured feed that has no fetch on a date on
+    which others have some. ``fingerprint`` changes with any chunk of the fetch.
+    """
+    index = wh.read(LANDING_INDEX)
+    stations = index.where("source = 'feed_documents'").join(networks.select("feed_name").distinct(), "feed_name", "left_semi")
+    chunks = stations.unionByName(index.where("source = 'commune_documents'"))
+    prints = chunks.groupBy(*FETCH_KEY).agg(F.bit_xor("fingerprint").alias("fingerprint"), F.sum("records").alias("records"))
+    latest = fetch_summary(chunks).where(~F.col("superseded")).join(prints, FETCH_KEY)
+    missing = unfetched_feed_days(stations, networks).select(F.col("nom").alias("feed_name"), F.col("date").alias("load_date"))
+    return latest.unionByName(missing, allowMissingColumns=True).fillna({"fingerprint": 0, "arrays": 0}).drop("superseded")
+
 
+def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None, feed_name: str | None = None) -> None:
+    """Write the raw rows of every feed-day whose latest fetch is new or changed.
 
-def feed_day_fingerprints(inputs: FeedInputs) -> DataFrame:
-    """One row per landable feed-day: its chunk count and an order-free fingerprint.
+    ``day`` and ``feed_name`` limit the landing to one load date and to one feed.
 
-    Any added, replaced, re-fetched or corrected chunk changes the fingerprint
-    of its feed-day. A change of the configured feeds changes all of them,
-    since a configured feed without a fetch gets an empty payload.
+    All other feed-days keep their files. Refused chunks go to the quarantine table, and
+    the run is noted with each feed-day that it landed.
     """
-    feeds = inputs.networks.select("feed_name")
-    listed = feeds.distinct().agg(F.coalesce(F.bit_xor(F.xxhash64("feed_name")), F.lit(0))).first()[0]
-    keys = ["feed_name", "load_date", "doc_id", "fetched_at", "http_status", "body"]
-    chunks = (inputs.feed_documents.join(feeds, "feed_name", "left_semi").select(*keys)
-              .unionByName(inputs.commune_documents.withColumn("feed_name", F.lit(COMMUNE_FEED))
-                           .select(*keys)))
-    return chunks.groupBy("feed_name", "load_date").agg(
-        F.count(F.lit(1)).alias("chunks"),
-        F.bit_xor(F.xxhash64("doc_id", "fetched_at", "http_status", "body")).bitwiseXOR(F.lit(listed)).alias("fingerprint"))
-
-
-def _replace_days(wh: Warehouse, table: str, rows: DataFrame, column: str, dates: list[dt.date],
-                  check=None) -> None:
-    """Make ``rows`` the whole content of the given days of a date-partitioned table."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if check is not None:
-            check(rows)
-        filled = {r[0] for r in rows.select(column).distinct().collect()}
-        wh.clear_partitions(table, [d for d in dates if d not in filled])
-        wh.replace_partitions(table, rows)
-    finally:
-        rows.unpersist()
-
-
-def _log_run(wh: Warehouse, prints: DataFrame, changed: DataFrame, dates: list[dt.date]) -> None:
-    """Note the feed-days that this landing run added or changed, and the chunks they now hold."""
-    feed_day = [F.col("feed_name").alias("nom"), F.col("load_date").alias("date")]
+    with wh.change():
+        index_chunks(wh, inputs)
+        feed_day = ["nom", "date"]
+        fetches = feed_day_fetches(wh, inputs.networks).withColumns({"nom": F.col("feed_name"), "date": F.col("load_date")})
+        log = wh.read(LANDING_RUNS)
+        wanted = F.lit(True)
+        if day is not None:
+            wanted &= F.col("date") == F.lit(day)
+        if feed_name is not None:
+            wanted &= F.col("nom") == feed_name
+        fetches, log = fetches.where(wanted).checkpoint(), log.where(wanted)
+        changed = fetches.join(log, [*feed_day, "fingerprint"], "left_anti").checkpoint()
+        gone = log.join(fetches, feed_day, "left_anti").select(*feed_day).collect()
+        landed = changed.select(*feed_day, "failed", "arrays").collect()
+        if not landed and not gone:
+            return
+
+        both = input_chunks(inputs)
+        communes = F.col("nom") == COMMUNE_FEED
+        rows = (raw_rows(both["feed_documents"], changed.where(~communes & F.col("failed").isNotNull()))
+                .unionByName(raw_rows(both["commune_documents"], changed.where(communes)))
+                .unionByName(empty_rows(changed.where("failed is null"))))
+        keys = wh.read(LANDING_INDEX).where("content = 'array'").join(changed, FETCH_KEY, "left_semi")
+        assert_writable(keys, RAW, [*FETCH_KEY, "doc_id"], ["feed_name", "load_date"])
+        filled = {part_name(row["date"], row["nom"]) for row in landed if row["failed"] is not False or row["arrays"]}
+        left = {part_name(row["date"], row["nom"]) for row in [*landed, *gone]}
+        wh.replace_parts(RAW, rows, filled, left - filled)
+
+        days = {row["date"] for row in [*landed, *gone]}
+        chunks = wh.read(LANDING_INDEX, days).join(inputs.networks.select("feed_name").union(
+            wh.spark.createDataFrame([(COMMUNE_FEED,)], "feed_name string")).distinct(), "feed_name", "left_semi")
+        wh.replace_parts(QUARANTINE, refused(chunks), emptied=map(part_name, days))
+        _log_run(wh, fetches.where(F.col("date").isin(list(days))), changed, days, wh.read(LANDING_RUNS, days).where(~wanted))
+
+
+def _log_run(wh: Warehouse, fetches: DataFrame, changed: DataFrame, days: set[dt.date], others: DataFrame) -> None:
+    """Note the feed-days that this landing run added or changed, and the chunks they now hold, beside the ``others`` of those days."""
     before = wh.read(LANDING_RUNS)
     run = before.agg(F.coalesce(F.max("last_run"), F.lit(0)) + 1).first()[0]
-    held = wh.read(RAW).where(F.col("date").isin(dates)).groupBy("nom", "date").agg(F.count("doc_id").alias("chunks"))
-    known = (prints.where(F.col("load_date").isin(dates)).select(*feed_day).join(held, ["nom", "date"], "full")
-             .join(changed.select(*feed_day, F.lit(True).alias("changed")), ["nom", "date"], "left")
-             .join(before.drop("chunks"), ["nom", "date"], "left"))
-    landed = F.col("changed").isNotNull() | F.col("last_run").isNull()
-    wh.replace_partitions(LANDING_RUNS, known.select(
-        "nom", "date", F.coalesce("chunks", F.lit(0)).alias("chunks"),
-        F.when(landed, F.lit(run)).otherwise(F.col("last_run")).alias("last_run"),
-        (F.coalesce("runs", F.lit(0)) + landed.cast("int")).alias("runs")))
+    known = (fetches.join(changed.select("nom", "date", F.lit(1).alias("landed")), ["nom", "date"], "left")
+             .join(wh.read(LANDING_RUNS, days).drop("chunks", "fingerprint"), ["nom", "date"], "left"))
+    chunks = F.when(F.col("failed"), 0).otherwise(F.col("arrays")).cast("long")
+    wh.replace_parts(LANDING_RUNS, known.select(
+        "nom", "date", chunks.alias("chunks"), F.when(F.col("landed") == 1, F.lit(run)).otherwise(F.col("last_run")).alias("last_run"),
+        (F.coalesce("runs", F.lit(0)) + F.coalesce("landed", F.lit(0))).alias("runs"), "fingerprint").unionByName(others), emptied=map(part_name, days))
 
 
 def landing_report(wh: Warehouse) -> DataFrame:
@@ -131,40 +197,9 @@ def landing_report(wh: Warehouse) -> DataFrame:
 
 def keep_fetched_readings(wh: Warehouse, inputs: FeedInputs) -> None:
     """Store the readings of every good fetch, unreadable records set aside with a reason."""
-    wh.create(FETCHED_READINGS)
-    wh.reset(FETCHED_READINGS)
-    wh.replace_partitions(FETCHED_READINGS, fetched_readings(inputs.feed_documents, inputs.networks))
-
-
-def land(wh: Warehouse, inputs: FeedInputs, day: dt.date | None = None, *, force: bool = False) -> None:
-    """Write the landed rows (of one load date, or all) into the raw table.
-
-    Only load dates whose feed-day fingerprints differ from the landing log
-    are landed again (``force=True`` lands every date). A landed date is rewritten whole, so each of its
-    feed-days replaces the stored one. Refused chunks go to the quarantine
-    table. The log is written last, so an interrupted landing is redone.
-    """
-    prints = feed_day_fingerprints(inputs)
-    if day is not None:
-        prints = prints.where(F.col("load_date") == F.lit(day))
-    prints = prints.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        changed = prints
-        if not force:
-            changed = prints.join(wh.read(LANDING_LOG), ["feed_name", "load_date", "chunks", "fingerprint"],
-                                  "left_anti")
-        dates = sorted(r[0] for r in changed.select("load_date").distinct().collect())
-        if not dates:
-            return
-        rows = landed_rows(inputs).where(F.col("date").isin(dates))
-        refused = refused_chunks(inputs).where(F.col("load_date").isin(dates))
-        _replace_days(wh, RAW, rows, "date", dates,
-                      lambda df: assert_writable(df, RAW, ["nom", "date", "doc_id"], ["nom", "date", "data"]))
-        _replace_days(wh, QUARANTINE, refused, "load_date", dates)
-        _log_run(wh, prints, changed, dates)
-        wh.replace_partitions(LANDING_LOG, prints.where(F.col("load_date").isin(dates)))
-    finally:
-        prints.unpersist()
+    with wh.change():
+        wh.reset(FETCHED_READINGS)
+        wh.replace_parts(FETCHED_READINGS, fetched_readings(inputs.feed_documents, inputs.networks).checkpoint())
 
 
 def newest_fetch_day(inputs: FeedInputs) -> dt.date | None:
@@ -180,8 +215,8 @@ def newest_fetch_day(inputs: FeedInputs) -> dt.date | None:
 
 
 def landed_days(wh: Warehouse) -> list[dt.date]:
-    """Load dates present in the raw table, oldest first (one value per day)."""
-    return [r[0] for r in wh.read(RAW).select("date").distinct().orderBy("date").collect()]
+    """Load dates present in the raw table, oldest first."""
+    return wh.days(RAW)
 
 
 def refresh_day(wh: Warehouse, inputs: FeedInputs, day: dt.date) -> None:
@@ -194,9 +229,9 @@ def refresh_day(wh: Warehouse, inputs: FeedInputs, day: dt.date) -> None:
 def incremental_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
     """Land every fetch, then run every landed day in ascending order; return the fact.
 
-    All pending days are applied in one pass with the result of running them
-    one by one. Safe to stop and restart: marks are read from the stored
-    tables, and rerunning changes nothing.
+    All landed days are applied in one pass with the result of running them
+    one by one. Safe to stop and restart: the tables of the merge become current together, and
+    rerunning changes nothing.
     """
     prepare(wh, inputs)
     land(wh, inputs)
@@ -209,38 +244,45 @@ def full_refresh(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
 
     Stored history is dropped: the histories become that day's staged rows,
     the dimensions their attributes, and the fact that day's readings of
-    stations staged the same day. All of it is built and checked beside the
-    stored tables, which stay as they are if a check fails. Returns the rebuilt fact.
+    stations staged the same day. ``undo_full_refresh`` brings everything back
+    as it was. Returns the rebuilt fact.
     """
-    prepare(wh, inputs, seed=False)
-    newest = newest_fetch_day(inputs)
-    if newest is not None:
-        land(wh, inputs, newest)
-        if wh.read(RAW).where(F.col("date") == F.lit(newest)).isEmpty():
-            # Every fetch of that day was refused: the newest landed day is older.
-            land(wh, inputs)
-            days = landed_days(wh)
-            newest = days[-1] if days else None
-    draft = wh.draft()
-    if newest is not None:
-        catch_up(draft, inputs.networks, [newest])
-    wh.set_pending(None)
-    wh.adopt(draft, HISTORY_TABLES + STAR_TABLES)
+    with wh.change():
+        wh.keep_replaced()
+        prepare(wh, inputs, seed=False)
+        newest = newest_fetch_day(inputs)
+        if newest is not None:
+            land(wh, inputs, newest)
+            if wh.read(RAW, [newest]).isEmpty():
+                # Every fetch of that day was refused: the newest landed day is older.
+                land(wh, inputs)
+                newest = max(landed_days(wh), default=None)
+        for table in HISTORY_TABLES + STAR_TABLES:
+            wh.reset(table)
+        if newest is not None:
+            catch_up(wh, inputs.networks, [newest])
     return wh.read("fact_station_statement")
 
 
+def undo_full_refresh(wh: Warehouse) -> None:
+    """Return all tables, the raw one and the landing logs included, to their rows before the last full refresh.
+
+    The next daily job goes on as if the rebuild had never happened.
+    """
+    wh.restore_replaced()
+
+
 def backfill_from_raw(wh: Warehouse, inputs: FeedInputs) -> DataFrame:
     """Rebuild the commune, station and reading histories from every landed day, oldest first.
 
     The histories start empty, so each day's history is that day's staged
-    rows, stations resolved against the newest commune day landed by then. The
-    stored histories are replaced only once the new ones passed their checks.
+    rows, stations resolved against the newest commune day landed by then.
     Returns the station history.
     """
-    prepare(wh, inputs, seed=False)
-    land(wh, inputs)
-    draft = wh.draft()
-    catch_up(draft, inputs.networks, landed_days(wh), star=False)
-    wh.set_pending(None)
-    wh.adopt(draft, HISTORY_TABLES)
+    with wh.change():
+        prepare(wh, inputs, seed=False)
+        land(wh, inputs)
+        for table in HISTORY_TABLES:
+            wh.reset(table)
+        catch_up(wh, inputs.networks, landed_days(wh), star=False)
     return wh.read("consolidate_station")

@@ -1,10 +1,10 @@
 """Storage layout of the warehouse.
 
-* ``staging_raw`` — landed documents, partitioned by ``date``; a landing
-  replaces whole feed-days.
+* ``staging_raw`` — landed documents, partitioned by ``date`` and feed.
 * ``raw_quarantine`` — chunks refused at landing, partitioned by ``load_date``.
-* ``landing_log`` — one fingerprint per landed feed-day, so a rerun lands
-  only the days whose fetches changed.
+* ``landing_index`` — for every chunk ever seen, without its body: the input file
+  it stands in, what the body holds and a fingerprint of it. A run reads
+  only the bodies of new and changed files.
 * ``landing_runs`` — per feed-day, its chunks and the runs that landed it.
 * ``fetched_readings`` — every reading of every good fetch, superseded ones
   included, with the reason where a record could not be read.
@@ -13,30 +13,31 @@
 * ``consolidate_city``, ``consolidate_station``,
   ``consolidate_station_statement`` — daily histories partitioned by
   ``created_date``; a run rewrites only the partition of its day.
-* ``pending_runs`` and ``commune_base`` — what a restart needs to finish runs
-  that stopped between the first history and the fact.
-* ``dim_city``, ``dim_station``, ``fact_station_statement`` — star tables
-  stored as numbered snapshots (partition ``version``). A write adds the next
-  snapshot and never touches the current one, so a rejected or interrupted
-  write leaves the table readable as it was; readers take the newest snapshot.
+* ``dim_city``, ``dim_station``, ``fact_station_statement`` — the current star.
 
 All tables are plain Parquet under one root folder, which should live on
 storage shared by the whole cluster.
+
+Every part of a table (a day, a feed's day, a whole star table) can be stored in several
+*slots*. ``catalogue`` tells which slot of each part is current. A write fills a
+slot that is not in use, and one new catalogue file then makes everything written
+since the last one current. So a job that stops or is refused leaves all tables as they were.
+Slots that neither the current state nor the one kept by the last rebuild needs are filled again,
+so a part never has more than four.
 """
 
 from __future__ import annotations
 
-import dataclasses
+import copy
 import datetime as dt
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.types import StructType
 
 from dockwatch import schemas
 
@@ -55,181 +56,192 @@ QUARANTINE = "raw_quarantine"
 CHUNKS = "landed_chunks"
 FETCHES = "fetch_register"
 STATION_BASE = "station_base"
-COMMUNE_BASE = "commune_base"
-LANDING_LOG = "landing_log"
+LANDING_INDEX = "landing_index"
 LANDING_RUNS = "landing_runs"
 FETCHED_READINGS = "fetched_readings"
-PARTITION_OF = {RAW: "date", QUARANTINE: "load_date", CHUNKS: "load_date", FETCHES: "load_date",
-                STATION_BASE: "created_date", COMMUNE_BASE: "created_date", LANDING_LOG: "load_date",
-                LANDING_RUNS: "date", FETCHED_READINGS: "load_date",
-                **{t: "created_date" for t in HISTORIES},
-                **{t: "version" for t in STAR}}
+#: Columns that tell the parts of a table; a star table is one part.
+PARTS_OF = {RAW: ["date", "nom"], QUARANTINE: ["load_date"], CHUNKS: ["load_date"], FETCHES: ["load_date"],
+            STATION_BASE: ["created_date"], LANDING_INDEX: ["load_date"], LANDING_RUNS: ["date"],
+            FETCHED_READINGS: ["load_date"], **{t: ["created_date"] for t in HISTORIES}, **{t: [] for t in STAR}}
 SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, CHUNKS: schemas.CHUNKS,
-             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY, COMMUNE_BASE: schemas.CITY_HISTORY,
-             LANDING_LOG: schemas.LANDING_LOG, LANDING_RUNS: schemas.LANDING_RUNS,
+             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY,
+             LANDING_INDEX: schemas.LANDING_INDEX, LANDING_RUNS: schemas.LANDING_RUNS,
              FETCHED_READINGS: schemas.FETCHED_READINGS, **HISTORIES, **STAR}
 
+SLOTS = "map<string,map<string,int>>"
+#: One row per change: the slots of all parts by table, and those that the last rebuild replaced.
+CATALOGUE = f"number bigint, slots {SLOTS}, replaced {SLOTS}"
+
+Slots = dict[str, dict[str, int]]
 
-PENDING = T.StructType([
-    T.StructField("days", T.ArrayType(T.DateType())),
-    *[T.StructField(name, T.DateType()) for name in ("city_mark", "station_mark", "reading_mark")],
-    *[T.StructField(name, T.StringType()) for name in ("city_fault", "station_fault")],
-    T.StructField("versions", T.MapType(T.StringType(), T.IntegerType())),
-])
 
+def part_name(*values: dt.date | str | None) -> str:
+    """Name of a part in the catalogue, as ``part_column`` gives it."""
+    return "/".join("" if value is None else str(value) for value in values)
 
-@dataclasses.dataclass(frozen=True)
-class PendingRuns:
-    """Run days, each history's newest day before them, faults of those days' stored rows, and the star's snapshots."""
 
-    days: list[dt.date]
-    city_mark: dt.date
-    station_mark: dt.date
-    reading_mark: dt.date
-    city_fault: str | None
-    station_fault: str | None
-    versions: dict[str, int]
+def part_column(table: str) -> Column:
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PARTS_OF[table]])
 
 
-def _storage_schema(table: str) -> T.StructType:
-    """Columns as stored: data columns, then the partition column."""
-    part = PARTITION_OF[table]
-    fields = [f for f in SCHEMA_OF[table].fields if f.name != part]
-    part_type = T.IntegerType() if part == "version" else T.DateType()
-    return T.StructType(fields + [T.StructField(part, part_type)])
+def stored_schema(table: str) -> T.StructType:
+    """Columns as stored: data columns, then the partition columns."""
+    fields = {f.name: f for f in SCHEMA_OF[table].fields}
+    parts = [fields.pop(name) for name in PARTS_OF[table]]
+    return T.StructType([*fields.values(), *parts, T.StructField("slot", T.IntegerType())])
 
 
 class Warehouse:
-    """Tables of one warehouse under ``root``."""
+    """Tables of one warehouse under ``root``, which has one writer at a time."""
 
-    #: By root folder: what to call with the warehouse whenever a new fact is published.
+    #: By root folder: what to call with the warehouse whenever a new fact is current.
     followers: ClassVar[dict[str, Callable[[Warehouse], object]]] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Current snapshot number per star table, as this object last read or wrote it.
-        self._versions: dict[str, int | None] = {}
-        # Tables that live in another warehouse.
-        self._borrowed: dict[str, str] = {}
+        last = self._last_catalogue()
+        self._number = last["number"] if last else 0
+        self._stored: Slots = last["slots"] if last else {}
+        self._replaced: Slots = last["replaced"] if last else {}
+        # As the running change leaves it; equal to what is stored when there is none.
+        self._slots: Slots = copy.deepcopy(self._stored)
+        self._changing = False
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _last_catalogue(self) -> dict | None:
+        try:
+            kept = self.spark.read.schema(CATALOGUE).parquet(self.path("catalogue"))
+        except AnalysisException:  # a new warehouse
+            return None
+        row = kept.where(F.col("number") == kept.select(F.max("number")).scalar()).first()
+        return row.asDict() if row else None
 
-    def path(self, table: str) -> str:
-        return self._borrowed.get(table, f"{self.root}/{table}")
+    # Changes ---------------------------------------------------------------------------
 
-    def draft(self) -> Warehouse:
-        """An empty warehouse beside this one that reads the same landed documents.
+    @contextmanager
+    def change(self) -> Iterator[None]:
+        """Everything written inside becomes current at once at the end, or not at all.
 
-        A rebuild happens there, so that a refused one leaves this warehouse as it was.
+        A change within another one belongs to the outer one.
         """
-        other = Warehouse(self.spark, f"{self.root}/_draft/{uuid.uuid4().hex}")
-        other._borrowed = {RAW: self.path(RAW)}
-        for table in (*HISTORIES, *STAR):
-            other.create(table)
-        return other
-
-    def adopt(self, other: Warehouse, tables) -> None:
-        """Take over the content of ``tables`` from a draft, and empty the draft."""
-        for table in tables:
-            if table in STAR:
-                self.publish(table, other.read(table))
-            else:
-                self._write(table, other.read(table), "static")
-        for table in (*HISTORIES, *STAR):
-            other._write(table, self.spark.createDataFrame([], _storage_schema(table)), "static")
-
-    def pending(self) -> PendingRuns | None:
-        """The runs that were started and have not reached the fact yet."""
+        if self._changing:
+            yield
+            return
+        self._changing, replaced = True, self._replaced
         try:
-            row = self.spark.read.schema(PENDING).parquet(self.path("pending_runs")).first()
-        except AnalysisException:
-            return None
-        return PendingRuns(**row.asDict()) if row else None
+            yield
+            if (self._slots, self._replaced) != (self._stored, replaced):
+                self._store_catalogue()
+        except BaseException:
+            self._slots, self._replaced = copy.deepcopy(self._stored), replaced
+            raise
+        finally:
+            self._changing = False
+
+    def _store_catalogue(self) -> None:
+        """The single step that makes a change current: one more file in the catalogue."""
+        row = (self._number + 1, self._slots, self._replaced)
+        self.spark.createDataFrame([row], CATALOGUE).coalesce(1).write.mode("append").parquet(self.path("catalogue"))
+        new_fact = self._stored.get("fact_station_statement") != self._slots.get("fact_station_statement")
+        self._number, self._stored = self._number + 1, copy.deepcopy(self._slots)
+        if new_fact and self.root in self.followers:
+            self.followers[self.root](self)
+
+    def keep_replaced(self) -> None:
+        """Keep the stored state, so that ``restore_replaced`` can return to it after this change."""
+        self._replaced = copy.deepcopy(self._stored)
 
-    def set_pending(self, runs: PendingRuns | None) -> None:
-        """Store what a restart needs to finish the runs; None when they are finished."""
-        rows = [dataclasses.astuple(runs)] if runs else []
-        self.spark.createDataFrame(rows, PENDING).coalesce(1).write.mode("overwrite").parquet(self.path("pending_runs"))
+    def restore_replaced(self) -> None:
+        """Return every table to the state kept last."""
+        with self.change():
+            if self._replaced:
+                self._slots, self._replaced = self._replaced, {}
 
-    def return_to(self, versions: dict[str, int]) -> None:
-        """Make older snapshots of star tables the current ones; the next write replaces the later ones."""
-        self._versions.update(versions)
+    # Tables ----------------------------------------------------------------------------
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(_storage_schema(table)).parquet(self.path(table))
-            return True
-        except AnalysisException:
-            return False
+        return table in self._slots
 
     def create(self, table: str, initial: DataFrame | None = None) -> None:
         """Create ``table`` if absent, optionally filled with ``initial`` rows."""
-        if self.exists(table):
-            return
-        if initial is None:
-            initial = self.spark.createDataFrame([], _storage_schema(table))
-        elif table in STAR:
-            initial = initial.withColumn("version", F.lit(0))
-        self._versions.pop(table, None)
-        self._write(table, initial)
-
-    def _write(self, table: str, df: DataFrame, overwrite: str = "dynamic") -> None:
-        cols = [f.name for f in _storage_schema(table).fields]
-        (df.select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", overwrite)
-         .partitionBy(PARTITION_OF[table])
-         .parquet(self.path(table)))
-
-    def _scan(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_storage_schema(table)).parquet(self.path(table))
-
-    def read(self, table: str) -> DataFrame:
-        """Current content of ``table`` in declared column order."""
-        cols = schemas.columns(SCHEMA_OF[table])
-        if table in STAR:
-            version = self.current_version(table)
-            scan = self._scan(table)
-            if version is None:
-                return scan.where(F.lit(False)).select(*cols)
-            return scan.where(F.col("version") == version).select(*cols)
-        return self._scan(table).select(*cols)
-
-    def current_version(self, table: str) -> int | None:
-        """Newest snapshot number of a star table (the job is its only writer)."""
-        if table not in self._versions:
-            self._versions[table] = self._scan(table).agg(F.max("version")).first()[0]
-        return self._versions[table]
-
-    def replace_partitions(self, table: str, df: DataFrame) -> None:
-        """Rewrite exactly the partitions present in ``df`` (date-partitioned tables)."""
-        self._write(table, df)
-
-    def clear_partitions(self, table: str, days) -> None:
-        """Leave the given partitions of a date-partitioned table without rows."""
-        part = PARTITION_OF[table]
-        data = StructType([f for f in _storage_schema(table).fields if f.name != part])
-        for day in days:
-            (self.spark.createDataFrame([], data).write.mode("overwrite")
-             .parquet(f"{self.path(table)}/{part}={day.isoformat()}"))
-
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to a date-partitioned table without touching existing files."""
-        cols = [f.name for f in _storage_schema(table).fields]
-        df.select(*cols).write.mode("append").partitionBy(PARTITION_OF[table]).parquet(self.path(table))
+        if not self.exists(table):
+            with self.change():
+                self.reset(table)
+                if initial is not None:
+                    self.replace_parts(table, initial)
 
     def reset(self, table: str) -> None:
-        """Empty ``table``: a new empty snapshot for star tables, no partitions otherwise."""
-        empty = self.spark.createDataFrame([], _storage_schema(table))
-        if table in STAR:
-            self.publish(table, empty.drop("version"))
+        """Leave ``table`` without rows."""
+        with self.change():
+            self._slots[table] = {}
+
+    def read(self, table: str, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """Current content of ``table``, or of some of its days, in declared column order."""
+        slots = self._slots[table]
+        if days is not None:
+            wanted = {part_name(day) for day in days}
+            slots = {part: slot for part, slot in slots.items() if part.split("/")[0] in wanted}
+        columns = schemas.columns(SCHEMA_OF[table])
+        if not slots:
+            return self.spark.createDataFrame([], SCHEMA_OF[table]).select(*columns)
+        scan = self.spark.read.schema(stored_schema(table)).parquet(self.path(table))
+        return scan.where(self._among(table, slots)).select(*columns)
+
+    def days(self, table: str) -> list[dt.date]:
+        """Days of which a table has rows, oldest first."""
+        return sorted({dt.date.fromisoformat(part.split("/")[0]) for part in self._slots[table]})
+
+    def _among(self, table: str, slots: dict[str, int]) -> Column:
+        """True for the rows of the given parts; Spark then reads no other folders."""
+        current = F.lit(False)
+        for slot in sorted(set(slots.values())):
+            parts = [part for part, own in slots.items() if own == slot]
+            current |= (F.col("slot") == slot) & (part_column(table).isin(parts) if PARTS_OF[table] else F.lit(True))
+        return current
+
+    def replace_parts(self, table: str, df: DataFrame, filled: Iterable[str] | None = None, emptied: Iterable[str] = ()) -> None:
+        """Make ``df`` the whole content of the parts it holds, and leave the parts ``emptied`` without rows.
+
+        ``filled`` names the parts that ``df`` has rows of; without it they are looked up in ``df``.
+        """
+        with self.change():
+            if filled is None:
+                filled = [row[0] for row in df.select(part_column(table)).distinct().collect()] if PARTS_OF[table] else [""]
+            slots = {part: self._free_slot(table, part) for part in filled}
+            if slots:
+                self._write(table, df, slots, "overwrite")
+            left = {part: slot for part, slot in self._slots.get(table, {}).items() if part not in set(emptied)}
+            self._slots[table] = left | slots
+
+    def _free_slot(self, table: str, part: str) -> int:
+        used = {state.get(table, {}).get(part) for state in (self._slots, self._stored, self._replaced)}
+        return next(slot for slot in range(4) if slot not in used)
+
+    def _write(self, table: str, df: DataFrame, slots: dict[str, int], mode: str) -> None:
+        if not PARTS_OF[table]:
+            # Its folder is written directly, so that a table without rows replaces what was there too.
+            columns = schemas.columns(SCHEMA_OF[table])
+            df.select(*columns).write.mode(mode).parquet(f"{self.path(table)}/slot={slots['']}")
             return
-        self._write(table, empty, "static")
-
-    def publish(self, table: str, df: DataFrame) -> int:
-        """Store ``df`` as the next snapshot of a star table; returns its number."""
-        current = self.current_version(table)
-        version = 0 if current is None else current + 1
-        self._write(table, df.withColumn("version", F.lit(version)))
-        self._versions[table] = version
-        if table == "fact_station_statement" and self.root in self.followers:
-            self.followers[self.root](self)
-        return version
+        slot = F.lit(min(slots.values()))
+        for other in sorted(set(slots.values()))[1:]:
+            slot = F.when(part_column(table).isin([part for part, own in slots.items() if own == other]), other).otherwise(slot)
+        stored = df.withColumn("slot", slot).select(*schemas.columns(stored_schema(table)))
+        (stored.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTS_OF[table], "slot").parquet(self.path(table)))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table, leaving its files as they are; what a stopped change added to known parts stays."""
+        slots = self._slots[table]
+        new = ~part_column(table).isin(list(slots))
+        with self.change():
+            self.replace_parts(table, df.where(new))
+            if slots:
+                self._write(table, df.where(~new), slots, "append")
+
+    def publish(self, table: str, df: DataFrame) -> None:
+        """Make ``df`` the whole content of a star table."""
+        self.replace_parts(table, df)

@@ -37,11 +37,16 @@ FETCHES = T.StructType([
     T.StructField("merged", T.BooleanType()),
 ])
 
-LANDING_LOG = T.StructType([
+LANDING_INDEX = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("file", T.LongType()),
+    T.StructField("doc_id", T.LongType()),
     T.StructField("feed_name", T.StringType()),
     T.StructField("load_date", T.DateType()),
-    T.StructField("chunks", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
     T.StructField("fingerprint", T.LongType()),
+    T.StructField("records", T.LongType()),
 ])
 
 LANDING_RUNS = T.StructType([
@@ -50,6 +55,7 @@ LANDING_RUNS = T.StructType([
     T.StructField("chunks", T.LongType()),
     T.StructField("last_run", T.IntegerType()),
     T.StructField("runs", T.IntegerType()),
+    T.StructField("fingerprint", T.LongType()),
 ])
 
 FETCHED_READINGS = T.StructType([

@@ -27,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Version of the warehouse storage layout; a new layout never reuses older tables.
-LAYOUT = 4
+LAYOUT = 5
 
 
 def warehouse_root(spark: SparkSession, data_dir: str, purpose: str) -> str:

@@ -6,59 +6,87 @@ other than 200, a NULL or blank body in any chunk) is stored as one ``'[]'``
 row, so it yields no records downstream. Chunks of a good fetch whose body is
 not a JSON array are left out and reported by :func:`quarantine_chunks`.
 
-Fetch-level decisions are made on a small per-fetch summary (one row per
-fetch). They reach the chunks through the chunks' keys, and bodies move by
-chunk only, so no fetch's bodies are ever gathered into one task.
+What to land is decided on small rows: one per chunk without its body, then one
+per fetch. The bodies are picked where they are read and never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.functions import is_blank, is_json_array, payload_reason
+from dockwatch.functions import is_json_array, payload_content
 from dockwatch.schemas import COMMUNE_FEED
 
 FETCH_KEY = ["feed_name", "load_date", "fetched_at"]
 EMPTY_ARRAY = "[]"
+#: Fetches, of about 100 bytes each, that are sent to all tasks at once.
+FETCHES_AT_ONCE = 200_000
 
 
-def _chunk_flags(chunks: DataFrame) -> DataFrame:
-    failed = (F.col("http_status") != 200) | is_blank(F.col("body"))
-    return chunks.withColumn("chunk_failed", F.coalesce(failed, F.lit(True)))
+def with_content(chunks: DataFrame, *more: Column | str) -> DataFrame:
+    """The chunks' keys and what their bodies hold, without the bodies; and ``more`` columns."""
+    return chunks.select("doc_id", *FETCH_KEY, payload_content(F.col("http_status"), F.col("body")).alias("content"), *more)
 
 
-def fetch_summary(chunks: DataFrame) -> DataFrame:
-    """One row per fetch: chunk count, failure flag and whether a later fetch supersedes it.
+def fetch_summary(contents: DataFrame) -> DataFrame:
+    """One row per fetch: chunk counts, failure flag and whether a later fetch supersedes it.
 
-    ``chunks`` has ``feed_name, load_date, fetched_at, http_status, body``.
+    ``contents`` comes from :func:`with_content`.
     """
-    flagged = _chunk_flags(chunks)
-    per_fetch = flagged.groupBy(*FETCH_KEY).agg(
+    per_fetch = contents.groupBy(*FETCH_KEY).agg(
         F.count(F.lit(1)).alias("chunks"),
-        F.max(F.col("chunk_failed").cast("int")).cast("boolean").alias("failed"),
-    )
-    # One row per fetch: a feed-day's window holds only its few fetches.
-    latest_at = F.max("fetched_at").over(Window.partitionBy("feed_name", "load_date"))
-    return per_fetch.withColumn("superseded", F.col("fetched_at") < latest_at)
+        F.count_if(F.col("content") == "array").alias("arrays"),
+        F.bool_or(F.col("content") == "failed").alias("failed"))
+    latest = per_fetch.groupBy("feed_name", "load_date").agg(F.max("fetched_at").alias("latest_at"))
+    return per_fetch.join(latest, ["feed_name", "load_date"]).withColumn("superseded", F.col("fetched_at") < F.col("latest_at")).drop("latest_at")
+
+
+def array_chunks_of(chunks: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The chunks of the given fetches that hold a JSON array, bodies included.
+
+    ``fetches`` has the columns of :func:`fetch_summary`. It is stored first and sent to
+    the tasks that read the chunks. More fetches than ``FETCHES_AT_ONCE`` are taken in several passes.
+    """
+    fetches = fetches.select(*FETCH_KEY, (F.col("arrays") == F.col("chunks")).alias("only_arrays")).checkpoint()
+    passes = max(-(-fetches.count() // FETCHES_AT_ONCE), 1)
+    own_pass = F.pmod(F.xxhash64(*FETCH_KEY), F.lit(passes))
+    found = [chunks.where(own_pass == turn).join(F.broadcast(fetches.where(own_pass == turn)), FETCH_KEY) if passes > 1
+             else chunks.join(F.broadcast(fetches), FETCH_KEY) for turn in range(passes)]
+    # Bodies are parsed only in fetches that hold other chunks too.
+    whole = F.when(F.col("only_arrays"), F.lit(True)).otherwise(is_json_array(F.col("body")))
+    return reduce(DataFrame.unionByName, found).where(whole).select(*chunks.columns)
 
 
-def chunks_of(chunks: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The chunks, bodies included, of the given fetches."""
-    keys = chunks.select("doc_id", *FETCH_KEY).join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi")
-    return chunks.join(keys, ["doc_id", *FETCH_KEY], "left_semi")
+def raw_rows(chunks: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Raw rows of the given fetches: their array chunks, or one empty array for a failed fetch."""
+    day = [F.col("feed_name").alias("nom"), F.col("load_date").alias("date")]
+    good = array_chunks_of(chunks, fetches.where(~F.col("failed"))).select(*day, "doc_id", F.col("body").alias("data"))
+    return good.unionByName(empty_rows(fetches.where("failed").select(*day)))
+
+
+def empty_rows(feed_days: DataFrame) -> DataFrame:
+    return feed_days.select("nom", "date", F.lit(None).cast("bigint").alias("doc_id"), F.lit(EMPTY_ARRAY).alias("data"))
 
 
 def land_latest_fetches(chunks: DataFrame) -> DataFrame:
     """Raw rows of the latest fetch of every feed and load date in ``chunks``."""
-    summary = fetch_summary(chunks).where(~F.col("superseded")).select(*FETCH_KEY, "failed")
-    good = (chunks_of(chunks, summary.where(~F.col("failed"))).where(is_json_array(F.col("body")))
-            .select(F.col("feed_name").alias("nom"), F.col("load_date").alias("date"),
-                    "doc_id", F.col("body").alias("data")))
-    failed = (summary.where(F.col("failed"))
-              .select(F.col("feed_name").alias("nom"), F.col("load_date").alias("date"),
-                      F.lit(None).cast("bigint").alias("doc_id"), F.lit(EMPTY_ARRAY).alias("data")))
-    return good.unionByName(failed)
+    return raw_rows(chunks, fetch_summary(with_content(chunks)).where(~F.col("superseded")).checkpoint())
+
+
+def unfetched_feed_days(fetched: DataFrame, networks: DataFrame) -> DataFrame:
+    """``nom, date`` of configured feeds without a fetch on a date on which another one has some.
+
+    ``fetched`` has ``feed_name, load_date`` of the fetches of configured feeds.
+    """
+    days = fetched.select(F.col("feed_name").alias("nom"), F.col("load_date").alias("date")).distinct()
+    # Every configured feed on every date between the first and last fetch date,
+    # kept only for dates that really have a fetch: the full feed-by-day grid.
+    first, last = days.select(F.min("date")).scalar(), days.select(F.max("date")).scalar()
+    grid = networks.select(F.col("feed_name").alias("nom")).distinct().select("nom", F.explode(F.sequence(first, last)).alias("date"))
+    return grid.join(days.select("date").distinct(), "date", "left_semi").join(days, ["nom", "date"], "left_anti").select("nom", "date")
 
 
 def land_station_feeds(feed_documents: DataFrame, networks: DataFrame) -> DataFrame:
@@ -69,28 +97,19 @@ def land_station_feeds(feed_documents: DataFrame, networks: DataFrame) -> DataFr
     fetch that day also gets one ``'[]'`` row, so a missing payload counts as
     an empty one.
     """
-    feeds = networks.select("feed_name").distinct()
-    chunks = feed_documents.join(feeds, "feed_name", "left_semi")
-    landed = land_latest_fetches(chunks)
-    fetch_dates = chunks.select(F.col("load_date").alias("date")).distinct()
-    # Every configured feed on every date between the first and last fetch date,
-    # kept only for dates that really have a fetch: the full feed-by-day grid.
-    first_date = chunks.select(F.min("load_date")).scalar()
-    last_date = chunks.select(F.max("load_date")).scalar()
-    grid = (feeds.select(F.col("feed_name").alias("nom"),
-                         F.explode(F.sequence(first_date, last_date)).alias("date"))
-            .join(fetch_dates, "date", "left_semi"))
-    fetched = chunks.select(F.col("feed_name").alias("nom"), F.col("load_date").alias("date"))
-    missing = (grid.join(fetched, ["nom", "date"], "left_anti")
-               .select("nom", "date", F.lit(None).cast("bigint").alias("doc_id"),
-                       F.lit(EMPTY_ARRAY).alias("data")))
-    return landed.unionByName(missing)
+    chunks = feed_documents.join(networks.select("feed_name").distinct(), "feed_name", "left_semi")
+    return land_latest_fetches(chunks).unionByName(empty_rows(unfetched_feed_days(chunks, networks)))
 
 
 def land_commune_feed(commune_documents: DataFrame) -> DataFrame:
     """Raw rows of the latest commune-list fetch of every load date."""
-    chunks = commune_documents.withColumn("feed_name", F.lit(COMMUNE_FEED))
-    return land_latest_fetches(chunks)
+    return land_latest_fetches(commune_documents.withColumn("feed_name", F.lit(COMMUNE_FEED)))
+
+
+def refused(contents: DataFrame) -> DataFrame:
+    """Those chunks that claim success but hold no JSON array, with ``source`` and the reason."""
+    return (contents.where(F.col("content").isin("invalid_json", "not_array"))
+            .select("source", "doc_id", "feed_name", "load_date", F.col("content").alias("reason")))
 
 
 def quarantine_chunks(chunks: DataFrame, source: str) -> DataFrame:
@@ -102,7 +121,4 @@ def quarantine_chunks(chunks: DataFrame, source: str) -> DataFrame:
     """
     if "feed_name" not in chunks.columns:
         chunks = chunks.withColumn("feed_name", F.lit(COMMUNE_FEED))
-    candidates = chunks.where((F.col("http_status") == 200) & ~is_blank(F.col("body")))
-    return (candidates.withColumn("reason", payload_reason(F.col("body")))
-            .where(F.col("reason").isNotNull())
-            .select(F.lit(source).alias("source"), "doc_id", "feed_name", "load_date", "reason"))
+    return refused(with_content(chunks, F.lit(source).alias("source")))

@@ -117,3 +117,11 @@ def test_unresolved_codes_and_name_conflicts(spark):
     assert rows(analytics.unresolved_city_codes(history, cities, day)) == [("1-b", day, "town", None), ("1-c", day, "town", "99999")]
     communes = spark.createDataFrame([("1", "nantes", 1, day), ("2", "nantes", 1, day), ("3", "strasbourg", 1, old)], COMMUNE_SCHEMA)
     assert rows(lookup_name_conflicts(communes, networks(spark))) == [("nantes", 2), ("strasbourg", 0)]
+
+
+def test_docks_per_inhabitant(spark):
+    cities = spark.createDataFrame([("1", "a", 2000), ("2", "a", 0), ("3", "b", None), ("4", "c", 10)], "id string, name string, nb_inhabitants int")
+    stations = spark.createDataFrame([("x", 30), ("y", 10), ("z", None), ("w", 5)], "id string, capacity int")
+    fact = spark.createDataFrame([("x", "1"), ("y", "1"), ("z", "4"), ("w", "2")], "station_id string, city_id string")
+    assert rows(analytics.docks_per_inhabitant_by_city(stations, fact, cities)) == [
+        ("1", "a", 2000, 2, 40, 20.0), ("2", "a", 0, 1, 5, None), ("3", "b", None, 0, 0, None), ("4", "c", 10, 1, None, None)]

@@ -1,6 +1,7 @@
 """Physical plans: no Python evaluation, pruned scans and partition filters."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -25,13 +26,18 @@ def test_day_reads_prune_to_one_partition(spark, data_root, scratch):
     wh = Warehouse(spark, scratch)
     wh.create("consolidate_station", inp.station_days)
     day = wh.read("consolidate_station").where(F.col("created_date") == F.lit(dt.date(2024, 2, 28)))
-    plan = _plan(day.select("id", "city_code"))
-    assert "PartitionFilters: [isnotnull(created_date" in plan
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(day.select("id", "city_code"))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    assert re.search(r"PartitionFilters: \[[^]]*created_date#\d+ = 2024-02-28", plan)
     assert "ReadSchema: struct<id:string,city_code:string>" in plan
 
 
-def test_landing_moves_bodies_by_chunk(spark, data_root):
-    """However large the tables are, no task gets all bodies of one fetch."""
+def test_landing_never_shuffles_bodies(spark, data_root):
+    """However large the tables are, bodies stay in the tasks that read them."""
     inp = read_inputs(spark, f"{data_root}/sf0.001")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -39,7 +45,5 @@ def test_landing_moves_bodies_by_chunk(spark, data_root):
         plan = _plan(land_latest_fetches(inp.feed_documents))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    joins = [line for line in plan.splitlines() if "SortMergeJoin [doc_id" in line]
-    assert len(joins) == 1
-    by_fetch = [line for line in plan.splitlines() if "SortMergeJoin [feed_name" in line]
-    assert by_fetch and plan.index(by_fetch[0]) > plan.index(joins[0])
+    assert len([line for line in plan.splitlines() if "FileScan" in line]) == 1
+    assert "BroadcastHashJoin [feed_name" in plan and "Exchange hashpartitioning" not in plan

@@ -1,5 +1,7 @@
 """Daily job: golden two-day scenario, batch equals day-by-day replay, reruns and rejected writes."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from dockwatch.plans.refresh import (
     landed_days,
     prepare,
     refresh_day,
+    undo_full_refresh,
 )
+from dockwatch.plans import refresh
 from dockwatch.plans.warehouse import Warehouse
+from dockwatch.sources import read_inputs
 from helpers import (
     NANTES,
     PARIS,
@@ -233,34 +238,40 @@ def test_refused_rebuild_keeps_every_table(spark, scratch):
     assert _snapshot(wh) == before
 
 
-@pytest.mark.parametrize("stop_after", range(6))
-def test_stop_after_any_table_is_made_up_for(spark, scratch, built_once, monkeypatch, stop_after):
-    inp, expected = built_once
-    wh, writes = Warehouse(spark, scratch), []
-    prepare(wh, inp)
-    land(wh, inp)
+def stopping_after(monkeypatch, stop_after: int) -> None:
+    """Make the job stop before its next write, the catalogue's included."""
+    writes = []
 
     def stopping(name):
         real = getattr(Warehouse, name)
 
-        def write(self, table, *rest):
-            if table in TABLES:
-                if len(writes) == stop_after:
-                    raise KeyboardInterrupt
-                writes.append(table)
-            return real(self, table, *rest)
+        def write(self, *args):
+            if len(writes) == stop_after:
+                raise KeyboardInterrupt
+            writes.append(name)
+            return real(self, *args)
         return write
 
+    for name in ("_write", "_store_catalogue"):
+        monkeypatch.setattr(Warehouse, name, stopping(name))
+
+
+@pytest.mark.parametrize("stop_after", [0, 3, 6])
+def test_stopped_merge_leaves_every_table_and_is_made_up_for(spark, scratch, built_once, monkeypatch, stop_after):
+    inp, expected = built_once
+    wh = Warehouse(spark, scratch)
+    prepare(wh, inp)
+    land(wh, inp)
+    before = _snapshot(wh)
     with monkeypatch.context() as patched:
-        for name in ("replace_partitions", "publish"):
-            patched.setattr(Warehouse, name, stopping(name))
+        stopping_after(patched, stop_after)
         with pytest.raises(KeyboardInterrupt):
             catch_up(wh, inp.networks, landed_days(wh))
-    again = Warehouse(spark, scratch)
-    catch_up(again, inp.networks, landed_days(again)[:1], star=False)  # a history job in between changes nothing
+    assert _snapshot(wh) == before
     resumed = Warehouse(spark, scratch)
+    assert _snapshot(resumed) == before
     incremental_refresh(resumed, inp)
-    assert _snapshot(resumed) == expected and resumed.pending() is None
+    assert _snapshot(resumed) == expected
 
 
 @pytest.fixture(scope="module")
@@ -282,3 +293,81 @@ def test_corrected_body_and_added_feed_are_landed(spark, scratch):
     raw = wh.read("staging_raw")
     assert raw.where("doc_id = 4").select(F.json_array_length("data")).first()[0] == 2
     assert raw.where(F.col("nom") == STRAS).count() == 3
+
+
+def _day_one(inp):
+    """Only the first day, whose communes are known, so that it can be rebuilt."""
+    return inp.__class__(**{**inp.__dict__, "feed_documents": inp.feed_documents.where("load_date = date'2024-03-01'"),
+                            "commune_documents": inp.commune_documents.where("load_date = date'2024-03-01'")})
+
+
+def _everything(wh):
+    return {t: rows(wh.read(t)) for t in [*TABLES, "staging_raw", "landing_index", "landing_runs", "raw_quarantine"]}
+
+
+@pytest.mark.parametrize("job, last_write", [(full_refresh, 7), (backfill_from_raw, 4)])
+def test_stopped_rebuild_leaves_all_tables_old_or_new(spark, scratch, monkeypatch, job, last_write):
+    inp = _day_one(_scenario(spark))
+    wh = Warehouse(spark, scratch)
+    incremental_refresh(wh, inp)
+    old = _everything(wh)
+    extra = spark.createDataFrame([(60, PARIS, d("2024-03-01"), ts("2024-03-01 19:00:00"), 200, 0, body(paris_record("03")))], inp.feed_documents.schema)
+    grown = inp.__class__(**{**inp.__dict__, "feed_documents": inp.feed_documents.unionByName(extra)})
+    for stop_after in range(0, 20, 5):
+        with monkeypatch.context() as patched:
+            stopping_after(patched, stop_after)
+            try:
+                job(wh, grown)
+                break
+            except KeyboardInterrupt:
+                pass
+        assert _everything(wh) == old == _everything(Warehouse(spark, scratch))
+    assert stop_after > last_write
+    assert _everything(wh) == _everything(Warehouse(spark, scratch)) != old
+
+
+def test_undone_rebuild_restores_everything(spark, scratch):
+    inp = _day_one(_scenario(spark))
+    wh = Warehouse(spark, scratch)
+    incremental_refresh(wh, inp)
+    old = _everything(wh)
+    for _ in range(2):  # the second time slots are used anew
+        full_refresh(wh, inp)
+        assert wh.read("consolidate_station").where("created_date < date'2024-03-01'").isEmpty()
+        undo_full_refresh(wh)
+        assert _everything(wh) == old == _everything(Warehouse(spark, scratch))
+
+
+def test_parts_never_have_more_than_four_slots(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for size in range(12):
+        wh.create("dim_city")
+        if size % 5 == 0:
+            with wh.change():
+                wh.keep_replaced()
+                wh.reset("dim_city")
+        wh.publish("dim_city", spark.range(size).selectExpr("string(id) as id", "'x' as name", "1 as nb_inhabitants"))
+        assert wh.read("dim_city").count() == size
+    assert len([name for name in os.listdir(f"{scratch}/dim_city") if name.startswith("slot=")]) <= 4
+
+
+def test_second_run_reads_no_body_and_keeps_its_files(spark, scratch, data_root, monkeypatch):
+    inp = read_inputs(spark, f"{data_root}/sf0.001")
+    wh = Warehouse(spark, scratch)
+    prepare(wh, inp)
+    land(wh, inp)
+    def refuse(*_):
+        raise AssertionError("a body was read")
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "with_content", refuse)
+        patched.setattr(refresh, "raw_rows", refuse)
+        land(wh, inp)
+    # A made-up correction of one chunk: only its feed-day is landed again.
+    first = inp.feed_documents.join(inp.networks, "feed_name").where("http_status = 200 and body like '[%]'").orderBy("load_date", "doc_id").first()
+    corrected = inp.feed_documents.withColumn("body", F.when(F.col("doc_id") == first.doc_id, "[]").otherwise(F.col("body")))
+    files = lambda: {(r[0], r[1]): r[2] for r in wh.read("staging_raw").groupBy("date", "nom", F.col("_metadata.file_path")).count().groupBy("date", "nom")
+                     .agg(F.sort_array(F.collect_set("file_path"))).collect()}
+    before = files()
+    land(wh, inp.__class__(**{**inp.__dict__, "feed_documents": corrected}))
+    changed = {day for day, paths in files().items() if before.get(day) != paths}
+    assert changed <= {(first.load_date, first.feed_name)}
