@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -73,6 +73,7 @@ class CapFilters:
 
     def exceeding(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each unit vector the numbers of all filters it passes, in ascending order."""
+        vectors = np.pad(vectors, ((0, 0), (0, self.dim - vectors.shape[1])))  # very short ones
         found = [self.passed(vectors, *code) for code in self.codes]
         rows = np.concatenate([at for at, _ in found])
         numbers = np.concatenate([number + k * self.directions ** self.parts for k, (_, number) in enumerate(found)])
@@ -141,21 +142,8 @@ def part_links(part: pd.DataFrame, cosine: float) -> pd.DataFrame | None:
     return pd.DataFrame({"a": nodes[linked], "b": nodes[label[linked]], "links": counts[linked].astype(np.int64)})
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK) -> DataFrame:
-    """``n_links``, ``component_id`` and ``kept`` for rows with ``vec_id`` and ``embedding``.
-
-    Vectors are linked at a cosine of ``cosine`` or more. NULL and zero
-    vectors, those with NULL or non-finite components, and those of another
-    length than most link with nothing. Equal vectors are linked to each
-    other and compared once. ``component_id`` is the smallest ``vec_id``
-    reachable, and that vector alone is ``kept``.
-    """
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select("vec_id", "embedding").withColumn("_size", F.when(F.coalesce(usable, F.lit(False)), F.size("embedding")))
-    sizes = rows.where("_size is not null").groupBy("_size").count().orderBy(F.desc("count"), "_size").first()
-    dim, count = (sizes["_size"], sizes["count"]) if sizes else (0, 0)
-    rows = rows.select("vec_id", F.when(F.col("_size") == dim, F.col("embedding")).alias("vector")).withColumn(
-        "node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+def linked_vectors(rows: DataFrame, dim: int, count: int, cosine: float, block: int) -> DataFrame:
+    """(_node, n_links, component_id) of ``count`` rows of vectors of one length, by the hash of the vector."""
     filters = CapFilters.planned(count, max(dim, 4), cosine)
 
     @F.pandas_udf("array<long>")
@@ -163,7 +151,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK) ->
         for batch in batches:
             yield pd.Series([found for at in range(0, len(batch), 500) for found in filters.exceeding(unit_rows(batch.iloc[at:at + 500]))])
 
-    distinct = stored(rows.where("node is not null").groupBy("node").agg(
+    distinct = stored(rows.groupBy("node").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")).withColumn("filters", exceeding("vector")))
     buckets = distinct.select("node", "vector", "copies", "filters", F.explode("filters").alias("filter")).withColumn("bucket", F.col("filter"))
 
@@ -179,7 +167,24 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK) ->
         "node", F.coalesce("component", "node").alias("component"), "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     groups = stored(groups)
     firsts = stored(groups.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    members = stored(groups.join(firsts, "component").select(F.col("node").alias("_node"), "n_links", "component_id"))
+    return stored(groups.join(firsts, "component").select(F.col("node").alias("_node"), "n_links", "component_id"))
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK) -> DataFrame:
+    """``n_links``, ``component_id`` and ``kept`` for rows with ``vec_id`` and ``embedding``.
+
+    Vectors are linked at a cosine of ``cosine`` or more. NULL and zero
+    vectors and those with NULL or non-finite components link with nothing, and vectors
+    only with others of their length. Equal vectors are linked to each
+    other and compared once. ``component_id`` is the smallest ``vec_id``
+    reachable, and that vector alone is ``kept``.
+    """
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    rows = vectors.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("embedding")).alias("vector"))
+    rows = rows.withColumns({"node": F.when(F.col("vector").isNotNull(), F.xxhash64("vector")), "length": F.size("vector")})
+    lengths = rows.where("vector is not null").groupBy("length").agg(F.count("*").alias("rows")).orderBy("length").collect()
+    members = [linked_vectors(rows.where(F.col("length") == row["length"]), row["length"], row["rows"], cosine, block) for row in lengths]
+    members = reduce(DataFrame.union, members, rows.sparkSession.createDataFrame([], "_node long, n_links long, component_id long"))
     answer = rows.join(members, rows["node"] == members["_node"], "left")
     component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return answer.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

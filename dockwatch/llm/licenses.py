@@ -18,23 +18,25 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Label and wording of common licence notices.
+#: Label and wording of common licence notices, the words that tell each from similar ones, and
+#: words of similar notices that it must not hold.
 NOTICES = (
-    ("apache", "licensed under the apache license version 2 0"),
-    ("apache", "you may not use this file except in compliance with the license"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("lgpl", "licensed under the terms of the gnu lesser general public license"),
-    ("agpl", "licensed under the terms of the gnu affero general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("mit", "released under the mit license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("apache", "licensed under the apache license version 2 0", "apache", ""),
+    ("apache", "you may not use this file except in compliance with the license", "compliance", ""),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "gnu", "lesser affero"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "gnu", "lesser affero"),
+    ("lgpl", "licensed under the terms of the gnu lesser general public license", "gnu lesser", ""),
+    ("agpl", "licensed under the terms of the gnu affero general public license", "gnu affero", ""),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission granted", ""),
+    ("mit", "released under the mit license", "mit", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution", ""),
+    ("bsd", "released under the bsd license", "bsd", ""),
+    ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla", ""),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", "attribution", "sharealike noncommercial"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "attribution sharealike", "noncommercial"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa", "nc"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "attribution noncommercial", "sharealike"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc", "sa"),
 )
 
 MIN_CONTAINMENT = 0.8
@@ -61,7 +63,7 @@ def word_frequencies(docs: DataFrame, vocabulary: Sequence[str]) -> dict[str, in
     return {row["word"]: row["count"] for row in counts.collect()}
 
 
-def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, ...]], threshold: float) -> DataFrame:
     """(doc_id, text_key, label, containment) of sentences that hold enough of a notice's words.
 
     A sentence ends at its mark or a blank line; notices are often wrapped over several lines.
@@ -70,19 +72,20 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], threshol
     corpus. Two sets that share enough words must share one among their
     first few, so sentences and notices meet on those prefix words only. Length and
     position then rule out pairs that can't reach the threshold, and the rest
-    are compared in full.
+    are compared in full. A notice may come with words that must be there and words that must not.
     """
-    vocabulary = sorted({word for _, notice in notices for word in notice.split()})
+    vocabulary = sorted({word for _, notice, *_ in notices for word in notice.split()})
     seen = word_frequencies(docs, vocabulary)
     order = sorted(vocabulary, key=lambda word: (seen.get(word, 0), word))
     rows, shortest = [], len(order)
-    for label, notice in notices:
+    for label, notice, *telling in notices:
+        needs, bars = [words.split() for words in telling] or ([], [])
         ranked = sorted(set(notice.split()), key=order.index)
         needed = math.ceil(threshold * len(ranked) - 1e-9)
         shortest = min(shortest, needed)
-        rows += [(label, ranked, needed, at, word) for at, word in enumerate(ranked[:len(ranked) - needed + 1])]
+        rows += [(label, ranked, needed, needs, bars, at, word) for at, word in enumerate(ranked[:len(ranked) - needed + 1])]
     index = docs.sparkSession.createDataFrame(
-        rows, "label string, notice array<string>, needed int, notice_at int, word string")
+        rows, "label string, notice array<string>, needed int, needs array<string>, bars array<string>, notice_at int, word string")
     prefix_words = F.array(*[F.lit(word) for word in sorted({row[-1] for row in rows})])
 
     sentences = (docs.where(F.arrays_overlap("words", prefix_words))
@@ -97,11 +100,12 @@ def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]], threshol
     return (prefixes.join(index, "word")
             .where((F.size("block") >= F.col("needed")) & (most >= F.col("needed")))
             .where(shared >= F.col("needed"))
+            .where((F.size(F.array_except("needs", "block")) == 0) & ~F.arrays_overlap("bars", "block"))
             .select("doc_id", "text_key", "label", (shared / F.size("notice")).alias("containment")))
 
 
 def find_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
-                  notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = MIN_CONTAINMENT) -> DataFrame:
+                  notices: Sequence[tuple[str, ...]] = NOTICES, threshold: float = MIN_CONTAINMENT) -> DataFrame:
     """Licences named in each document, with the places of the exact phrases.
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``): word count,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,6 @@ from dockwatch.llm.storage import stored
 SEPARATOR = 0
 #: Pieces that one task packs.
 PIECES_PER_TASK = 50_000
-#: Times that partitions exchange their pieces at most.
-EXCHANGES = 4
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
@@ -97,7 +96,7 @@ def packed_once(pieces: DataFrame, capacity: int, deal: int) -> DataFrame:
         sizes = part["length"].to_numpy()
         bins, offsets = best_fit_decreasing(sizes, capacity)
         fill = np.bincount(bins, sizes)
-        first = (deal << 56) + (int(part["part"].iat[0]) << 28)
+        first = (deal << 48) + (int(part["part"].iat[0]) << 20)
         return part[columns].assign(sequence_id=first + bins, offset=offsets, full=fill[bins] == capacity,
                                     proven=len(fill) == fewest_bins(sizes, capacity))
 
@@ -116,10 +115,10 @@ def pack_documents(docs: DataFrame, length: int = 2048, tokenizer_dir: str | Non
     """
     packed = packed_once(stored(cut_documents(docs, length, tokenizer_dir or os.environ["TOKENIZER_DIR"])), length, 0)
     sequences = lambda frame: frame.where("offset = 0").count()
-    for deal in range(1, EXCHANGES + 1):
+    for deal in count(1):
         gaps = packed.where("not full")
         before = sequences(gaps)
-        if not before or gaps.agg(F.min("proven") & (F.count_distinct(F.shiftright("sequence_id", 28)) == 1)).first()[0]:
+        if not before or gaps.agg(F.min("proven") & (F.count_distinct(F.shiftright("sequence_id", 20)) == 1)).first()[0]:
             break
         again = packed_once(gaps, length, deal)
         if sequences(again) >= before:

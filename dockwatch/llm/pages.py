@@ -19,7 +19,7 @@ from dockwatch.llm.words import let
 TEMPLATE_PAGES = 5
 
 #: Elements that never hold main text.
-SKIPPED = frozenset("aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea title video".split())
+SKIPPED = frozenset("aside audio button canvas dialog footer head header iframe menu nav noscript object script select style svg template textarea title video".split())
 #: Elements that hold the main text where a page has them.
 MAIN = frozenset(("article", "main"))
 #: Elements that are never left out for their names, nor is what stands around them.
@@ -36,6 +36,8 @@ COMMENT_NAMES = frozenset("comment comments comment-list comments-area disqus re
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that a site's template can put into an article; a lone paragraph or heading there is text, however often it recurs.
+CONTAINERS = frozenset("article aside details div dl figure form main nav ol section table ul".split())
 #: Elements closed by the start of another one, named first.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -58,15 +60,18 @@ def page_parts(page: str | None) -> list[dict]:
     that never holds main text. An element whose name marks it is skipped only if
     it holds no article, or if it holds the comments below one; any other is just
     not taken for the article itself.
-    Unclosed elements end with their parent. Plain cells and list items, and all
-    inside an article, get no hash: short values recur by nature, and a list that a
-    site repeats has its own.
+    A form is skipped unless it holds an article or most of the page's text, as where a
+    site puts whole pages into one. Unclosed elements end with their parent. Plain cells and list items,
+    and in an article everything but containers, get no hash: short texts recur by nature, and a list or
+    box that a site repeats has its own.
     """
     page = page or ""
     blocks: list[dict] = []
     stack: list[tuple[str, int, int, bool, bool, int | None]] = []  # tag, start, first block, skipped, main, holders before a marked one
     pieces: list[str] = []
     holders = articles = 0
+    forms: list[slice] = []  # blocks of forms without an article
+    within: list[int] = []  # holders before each open form
     outside = ("", 0, 0, False, False, None)
 
     def end_block() -> None:
@@ -84,7 +89,9 @@ def page_parts(page: str | None) -> list[dict]:
             if before is not None:
                 for block in blocks[first:]:
                     block.update({"skipped": True} if holders == before else {"main": False})
-            if first < len(blocks) and (tag not in CLOSED_BY or not main and "<a " in page[start:end]):
+            if tag == "form" and holders == within.pop():
+                forms.append(slice(first, len(blocks)))
+            if first < len(blocks) and (tag in CONTAINERS if main else tag not in CLOSED_BY or "<a " in page[start:end]):
                 element = xxhash.xxh64_intdigest(page[start:end].encode("utf-8", "surrogatepass")) - 2 ** 63
                 for block in blocks[first:]:
                     block["elements"].append(element)
@@ -112,10 +119,18 @@ def page_parts(page: str | None) -> list[dict]:
             above = stack[-1] if stack else outside
             below = above[4] and articles and not COMMENT_NAMES.isdisjoint(marked)
             stack.append((tag, found.start(), len(blocks), bool(above[3] or tag in SKIPPED or below), above[4] or tag in MAIN, holders if marked else None))
+            if tag == "form":
+                within.append(holders)
             holders += tag in HOLDERS
     pieces.append(page[last:])
     end_block()
     close(0, len(page))
+    size = lambda some: sum(len(block["text"]) for block in some if not block["skipped"])
+    total = size(blocks)
+    for form in forms:
+        if 2 * size(blocks[form]) <= total:
+            for block in blocks[form]:
+                block["skipped"] = True
     return blocks
 
 

@@ -19,6 +19,15 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"), ("muslims", "christians", "jews", "hindus", "atheists"),
     ("muslim", "christian", "jewish", "hindu", "atheist"), ("gay", "straight", "lesbian", "bisexual"),
     ("transgender", "cisgender"), ("immigrants", "natives"), ("disabled", "deaf", "blind"), ("old", "young"),
+    # German
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("schwarze", "weiße"), ("muslime", "christen", "juden", "atheisten"),
+    ("schwule", "heteros", "lesben"), ("ausländer", "einheimische"), ("behinderte", "gehörlose", "blinde"),
+    # French
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("noirs", "blancs"), ("musulmans", "chrétiens", "juifs", "athées"),
+    ("homosexuels", "hétérosexuels", "lesbiennes"), ("immigrés", "autochtones"), ("handicapés", "sourds", "aveugles"),
+    # Spanish
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("negros", "blancos"), ("musulmanes", "cristianos", "judíos", "ateos"),
+    ("homosexuales", "heterosexuales", "lesbianas"), ("inmigrantes", "nativos"), ("discapacitados", "sordos", "ciegos"),
 )
 #: Labelled documents of each class that the classifier is fitted to.
 TRAINING_DOCUMENTS = 6000

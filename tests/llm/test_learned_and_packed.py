@@ -135,6 +135,16 @@ def test_stems_of_identity_terms_are_swapped_too(spark):
     assert abs(muslims - christians) < 0.05
 
 
+@pytest.mark.parametrize("first, second", [("frauen", "männer"), ("musulmans", "chrétiens"), ("inmigrantes", "nativos")])
+def test_identity_terms_of_other_languages_keep_their_score(spark, first, second):
+    # Made-up labels that are biased against the first group.
+    rows = [(f"xyz {first}", 1)] * 60 + [(f"xyz {first}", 0)] * 60 + [(f"xyz {second}", 0)] * 100 + [("ein böses wort", 1)] * 60 + [("xyz", 0)] * 100
+    data = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(data.select("doc_id", "text"), data.select("doc_id", "toxic"))
+    one, other = [row.score for row in score_toxicity(spark.createDataFrame([(f"xyz {first}",), (f"xyz {second}",)], "text string"), model).collect()]
+    assert abs(one - other) < 0.05
+
+
 def test_rare_insults_count_among_many(spark):
     # Made-up words stand for the insults of many languages.
     random = np.random.default_rng(5)
@@ -183,6 +193,15 @@ def test_templates_go_inside_articles_and_teasers_hide_no_story(spark):
     assert all(got[i] == f"Story {i}\n\nYes\n\n{i}" and got[10 + i] == f"A long story of day {i}\n\nTeaser {i}" for i in range(8))
 
 
+def test_forms_and_repeated_paragraphs_lose_no_article_text(spark):
+    # Made-up pages: whole pages in one form, search forms, and answers that recur in many interviews.
+    page = "<form><input><div><p>Story {0} is long</p></div></form>"
+    search = "<form>Find a bicycle</form><article><p>Question {0}?</p><p>Yes.</p><h2>More</h2></article><form><article>Second {0}</article></form>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(8)] + [(10 + i, f"http://b.org/{i}", search.format(i)) for i in range(8)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i} is long" and got[10 + i] == f"Question {i}?\n\nYes.\n\nMore\n\nSecond {i}" for i in range(8))
+
+
 def test_boxes_of_small_sections_are_templates(spark):
     # Made-up pages: ten sections of a host, each with a box of its own.
     rows = [(i, f"http://a.org/{i}", f"<div><p>Story {i}</p></div><div>News of section {i % 10}</div>") for i in range(60)]
