@@ -19,8 +19,9 @@ SPACES = byte_set(b" \t\n\x0b\f\r")
 #: Characters of text whose windows one task compares.
 BUCKET_CHARS = 16_000_000
 #: Documents in the order in which they count as earlier, each with the number of its windows in a row.
-RUN = np.dtype([("doc", "<i8"), ("text", "<i8"), ("windows", "<i4")])
+RUN = np.dtype([("doc", "<i8"), ("text", "<i4"), ("windows", "<i4")])
 WINDOWS = pa.schema([("bucket", pa.int32()), ("runs", pa.binary()), ("starts", pa.binary()), ("hashes", pa.binary())])
+WINDOWS_SQL = "bucket int, runs binary, starts binary, hashes binary"
 
 
 def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
@@ -31,6 +32,34 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     return hashes
 
 
+def packed_windows(bucket: int, docs: np.ndarray, place: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None) -> dict:
+    """One row for many windows, given the place in ``docs`` and the first word of each, in this order."""
+    at = np.flatnonzero(np.diff(place, prepend=-1))
+    runs = np.empty(len(at), RUN)
+    runs["doc"], runs["text"] = docs[place[at]].T
+    runs["windows"] = np.diff(at, append=len(place))
+    # Each start counts from the one before it in the run.
+    steps = np.diff(starts, prepend=0)
+    steps[at] = starts[at]
+    return {"bucket": bucket, "runs": runs.tobytes(), "starts": by_plane(steps), "hashes": None if hashes is None else hashes.tobytes()}
+
+
+def unpacked_windows(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents (number, text hash) of the runs in ``part``, and the run and first word of each window."""
+    runs = np.concatenate([np.frombuffer(data, RUN) for data in part["runs"]])
+    counts = runs["windows"].astype(np.int64)
+    steps = np.concatenate([from_planes(data) for data in part["starts"]]).astype(np.int64)
+    total = np.cumsum(steps)
+    starts = total - np.repeat((total - steps)[np.cumsum(counts) - counts], counts)
+    return np.column_stack([runs["doc"], runs["text"].astype(np.int64)]), np.repeat(np.arange(len(runs)), counts), starts
+
+
+def by_bucket(bucket: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+    """``order`` cut into the parts of each bucket."""
+    order = order[np.argsort(bucket[order], kind="stable")]
+    return [part for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)]
+
+
 def window_rows(docs: np.ndarray, texts: list[bytes], window: int, buckets: int) -> Iterator[dict]:
     """Windows of some documents, dealt into buckets by their hashes.
 
@@ -50,47 +79,40 @@ def window_rows(docs: np.ndarray, texts: list[bytes], window: int, buckets: int)
     first = np.zeros(len(hashes), bool)
     first[np.unique(hashes, return_index=True)[1]] = True
     bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    order = order[first[order]]
-    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
-    repeated = np.flatnonzero(~first)
-    for chosen, known in [*((part, False) for part in parts), (repeated, True)]:
-        if len(chosen):
-            rows = row[chosen]
-            at = np.flatnonzero(np.diff(rows, prepend=-1))
-            runs = np.empty(len(at), RUN)
-            runs["doc"], runs["text"] = docs[rows[at]].T
-            runs["windows"] = np.diff(at, append=len(rows))
-            # Each start counts from the one before it in the run.
-            steps = np.diff(start[chosen], prepend=0)
-            steps[at] = start[chosen][at]
-            yield {"bucket": int(bucket[chosen[0]]), "runs": runs.tobytes(), "starts": by_plane(steps), "hashes": None if known else hashes[chosen].tobytes()}
-
-
-def repeated_windows(part: pd.DataFrame) -> pd.DataFrame:
-    """Of all windows of one bucket, those that an earlier document or place holds too: their starts by document."""
-    runs = np.concatenate([np.frombuffer(data, RUN) for data in part["runs"]])
-    counts, ends = runs["windows"].astype(np.int64), np.cumsum(runs["windows"], dtype=np.int64)
-    steps = np.concatenate([from_planes(data) for data in part["starts"]]).astype(np.int64)
-    total = np.cumsum(steps)
-    start = total - np.repeat((total - steps)[ends - counts], counts)
-    known = np.repeat(part["hashes"].isna().to_numpy(), [len(data) // 4 for data in part["starts"]])
+    for chosen in by_bucket(bucket, np.flatnonzero(first)):
+        yield packed_windows(int(bucket[chosen[0]]), docs, row[chosen], start[chosen], hashes[chosen])
+    if not first.all():
+        known = np.flatnonzero(~first)
+        yield packed_windows(int(bucket[known[0]]), docs, row[known], start[known])
+
+
+def repeated_windows(part: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Of all windows of one bucket, those that an earlier document or place holds too, dealt by document."""
+    docs, run, start = unpacked_windows(part)
+    found = np.repeat(part["hashes"].isna().to_numpy(), [len(data) // 4 for data in part["starts"]])
     hashes = np.frombuffer(b"".join(part["hashes"].dropna()), np.uint64)
 
-    place = np.unique(runs[["doc", "text"]], return_inverse=True)[1]
-    key = (np.repeat(place, counts).astype(np.int64) << 32) + start
-    found = known.copy()
-    own = np.flatnonzero(~known)
+    key = (np.unique(docs, axis=0, return_inverse=True)[1].ravel()[run].astype(np.int64) << 32) + start
+    own = np.flatnonzero(~found)
     order = np.lexsort((key[own], hashes))
     new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
     earliest = key[own[order]][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     found[own[order]] = key[own[order]] != earliest
 
-    hits = np.add.reduceat(found, ends - counts, dtype=np.int64) if len(runs) else counts
-    with_hits = runs[hits > 0]
-    lists = np.split(start[found].astype("<u4"), np.cumsum(hits[hits > 0])[:-1])
-    return pd.DataFrame({"doc_key": with_hits["doc"], "text_key": with_hits["text"],
-                         "starts": [own_starts.tobytes() for own_starts in lists][:len(with_hits)]})
+    numbers = docs.astype(np.uint64)
+    target = ((numbers[:, 0] * BASE ^ numbers[:, 1]) * BASE >> np.uint64(32)) % np.uint64(buckets)
+    target = target.astype(np.int32)[run]
+    rows = [packed_windows(int(target[chosen[0]]), docs, run[chosen], start[chosen]) for chosen in by_bucket(target, np.flatnonzero(found))]
+    return pd.DataFrame(rows, columns=WINDOWS.names)
+
+
+def windows_by_document(part: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of ``part`` with the starts of all its windows."""
+    docs, run, start = unpacked_windows(part)
+    docs, place = np.unique(docs, axis=0, return_inverse=True)
+    place = place.ravel()[run]
+    lists = np.split(start[np.argsort(place, kind="stable")].astype("<u4"), np.cumsum(np.bincount(place))[:-1])
+    return pd.DataFrame({"_doc": docs[:, 0], "_text": docs[:, 1].astype(np.int32), "starts": [own.tobytes() for own in lists]})
 
 
 def removed_intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -113,12 +135,12 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     their text's hash, and fully equal rows are one document, answered each. NULL
     and blank texts have no words.
     """
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc_key"), F.xxhash64("text").alias("text_key"))
+    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc_key"), F.hash("text").alias("text_key"))
     buckets = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.column_stack([batch["doc_key"].to_numpy(), batch["text_key"].to_numpy()])
+            keys = np.column_stack([batch["doc_key"].to_numpy(), batch["text_key"].to_numpy().astype(np.int64)])
             # Sorted and without equal rows: now the order of the documents is that of their places.
             keys, at = np.unique(keys, axis=0, return_index=True)
             texts = batch["text"].take(pa.array(at)).to_pylist()
@@ -126,18 +148,16 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(list(window_rows(keys[some], texts[some], window, buckets)), schema=WINDOWS)
 
     sent = rows.where("text is not null").select("doc_key", "text_key", F.col("text").cast("binary").alias("text"))
-    sent = sent.mapInArrow(windows, "bucket int, runs binary, starts binary, hashes binary")
-    found = stored(sent.groupBy("bucket").applyInPandas(repeated_windows, "doc_key long, text_key long, starts binary"))
-    lists = found.groupBy("doc_key", "text_key").agg(F.collect_list("starts").alias("starts")).withColumnsRenamed(
-        {"doc_key": "_doc", "text_key": "_text"})
+    found = sent.mapInArrow(windows, WINDOWS_SQL).groupBy("bucket").applyInPandas(lambda part: repeated_windows(part, buckets), WINDOWS_SQL)
+    lists = stored(found).groupBy("bucket").applyInPandas(windows_by_document, "_doc long, _text int, starts binary")
 
     @F.pandas_udf("struct<n_words:bigint,removed:array<struct<first:bigint,behind:bigint>>,kept:string>")
     def without_repeats(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, starts in batches:
             answers = []
-            for text, lists in zip(texts, starts, strict=True):
+            for text, data in zip(texts, starts, strict=True):
                 words = (text or "").encode("utf-8", "surrogatepass").split()
-                gone = [] if lists is None else removed_intervals(np.concatenate([np.frombuffer(data, "<u4") for data in lists]), window)
+                gone = [] if data is None else removed_intervals(np.frombuffer(data, "<u4"), window)
                 kept = [words[a:b] for a, b in zip([0, *(behind for _, behind in gone)], [*(first for first, _ in gone), len(words)], strict=True)]
                 answers.append((len(words), [{"first": a, "behind": b} for a, b in gone],
                                 b" ".join(word for some in kept for word in some).decode("utf-8", "surrogatepass")))
