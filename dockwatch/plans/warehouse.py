@@ -213,7 +213,8 @@ class Warehouse:
             slots = {part: self._free_slot(table, part) for part in filled}
             if slots:
                 self._write(table, df, slots, "overwrite")
-            left = {part: slot for part, slot in self._slots.get(table, {}).items() if part not in set(emptied)}
+            emptied = set(emptied)
+            left = {part: slot for part, slot in self._slots.get(table, {}).items() if part not in emptied}
             self._slots[table] = left | slots
 
     def _free_slot(self, table: str, part: str) -> int:

@@ -351,6 +351,14 @@ def test_parts_never_have_more_than_four_slots(spark, scratch):
     assert len([name for name in os.listdir(f"{scratch}/dim_city") if name.startswith("slot=")]) <= 4
 
 
+def test_emptied_days_lose_their_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    days = [d(f"2024-03-0{number}") for number in (1, 2, 3)]
+    wh.create("consolidate_city", spark.createDataFrame([(str(day), "x", 1, day) for day in days], "id string, name string, nb_inhabitants int, created_date date"))
+    wh.replace_parts("consolidate_city", wh.read("consolidate_city", days[:1]), emptied=map(str, days))
+    assert rows(wh.read("consolidate_city").select("created_date")) == [(days[0],)]
+
+
 def test_second_run_reads_no_body_and_keeps_its_files(spark, scratch, data_root, monkeypatch):
     inp = read_inputs(spark, f"{data_root}/sf0.001")
     wh = Warehouse(spark, scratch)
