@@ -22,9 +22,9 @@ from dockwatch.operators.staging import stg_city as stage_cities
 from dockwatch.operators.staging import stg_station as stage_stations
 from dockwatch.operators.staging import stg_station_statement as stage_readings
 from dockwatch.plans import feeds, refresh
-from dockwatch.plans.warehouse import FETCHED_READINGS, QUARANTINE, RAW, Warehouse
+from dockwatch.plans.warehouse import CURRENT, FETCHED_READINGS, QUARANTINE, RAW, Warehouse
 from dockwatch.session import warehouse_root
-from dockwatch.streaming import start_station_feed_landing, start_station_refresh
+from dockwatch.streaming import start_current_availability, start_station_feed_landing, start_station_refresh
 from dockwatch.sources import FeedInputs, land_commune_feed, land_station_feeds, quarantine_chunks, read_inputs
 
 _lock = threading.Lock()
@@ -453,3 +453,10 @@ def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                       inputs.station_days, cities)
         query.awaitTermination()
     return _build(spark, data_dir, "stream-refresh", job).read("consolidate_station")
+
+
+def streaming_current_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every station's current reading from the chunk stream; the readings once all files are in."""
+    def job(wh: Warehouse, inputs: FeedInputs) -> None:
+        start_current_availability(spark, _feed_stream_source(data_dir), wh, inputs.networks).awaitTermination()
+    return _build(spark, data_dir, "stream-availability", job).read(CURRENT).drop("feed_name")

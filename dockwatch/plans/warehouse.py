@@ -10,6 +10,8 @@
   included, with the reason where a record could not be read.
 * ``landed_chunks`` and ``fetch_register`` — for streaming landing: every
   chunk received so far (appended once per ``doc_id``) and one row per fetch.
+* ``failed_fetches`` and ``current_availability`` — for the live map: fetches known
+  to have failed, and the current reading of every station.
 * ``consolidate_city``, ``consolidate_station``,
   ``consolidate_station_statement`` — daily histories partitioned by
   ``created_date``; a run rewrites only the partition of its day.
@@ -59,14 +61,17 @@ STATION_BASE = "station_base"
 LANDING_INDEX = "landing_index"
 LANDING_RUNS = "landing_runs"
 FETCHED_READINGS = "fetched_readings"
+FAILED_FETCHES = "failed_fetches"
+CURRENT = "current_availability"
 #: Columns that tell the parts of a table; a star table is one part.
 PARTS_OF = {RAW: ["date", "nom"], QUARANTINE: ["load_date"], CHUNKS: ["load_date"], FETCHES: ["load_date"],
             STATION_BASE: ["created_date"], LANDING_INDEX: ["load_date"], LANDING_RUNS: ["date"],
-            FETCHED_READINGS: ["load_date"], **{t: ["created_date"] for t in HISTORIES}, **{t: [] for t in STAR}}
+            FETCHED_READINGS: ["load_date"], FAILED_FETCHES: ["load_date"], CURRENT: [], **{t: ["created_date"] for t in HISTORIES}, **{t: [] for t in STAR}}
 SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, CHUNKS: schemas.CHUNKS,
              FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY,
              LANDING_INDEX: schemas.LANDING_INDEX, LANDING_RUNS: schemas.LANDING_RUNS,
-             FETCHED_READINGS: schemas.FETCHED_READINGS, **HISTORIES, **STAR}
+             FETCHED_READINGS: schemas.FETCHED_READINGS, FAILED_FETCHES: schemas.FAILED_FETCHES,
+             CURRENT: schemas.CURRENT_AVAILABILITY, **HISTORIES, **STAR}
 
 SLOTS = "map<string,map<string,int>>"
 #: One row per change: the slots of all parts by table, and those that the last rebuild replaced.

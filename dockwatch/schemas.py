@@ -70,6 +70,22 @@ FETCHED_READINGS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+FAILED_FETCHES = T.StructType([
+    T.StructField("feed_name", T.StringType()),
+    T.StructField("load_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
+CURRENT_AVAILABILITY = T.StructType([
+    T.StructField("station_id", T.StringType()),
+    T.StructField("bicycle_available", T.IntegerType()),
+    T.StructField("bicycle_docks_available", T.IntegerType()),
+    T.StructField("last_statement_date", T.TimestampNTZType()),
+    T.StructField("load_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("feed_name", T.StringType()),
+])
+
 CITY_HISTORY = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

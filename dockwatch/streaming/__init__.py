@@ -1,5 +1,6 @@
 """Structured Streaming jobs fed by a folder where fetch chunks keep arriving."""
 
+from dockwatch.streaming.availability import start_current_availability, update_current_availability
 from dockwatch.streaming.feeds import (
     land_chunk_batch,
     refresh_station_batch,
@@ -7,5 +8,5 @@ from dockwatch.streaming.feeds import (
     start_station_refresh,
 )
 
-__all__ = ["land_chunk_batch", "refresh_station_batch", "start_station_feed_landing",
-           "start_station_refresh"]
+__all__ = ["land_chunk_batch", "refresh_station_batch", "start_current_availability", "start_station_feed_landing",
+           "start_station_refresh", "update_current_availability"]
