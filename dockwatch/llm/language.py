@@ -25,11 +25,13 @@ TRUSTED_SHARE = 0.95
 #: Characters that a score takes as independent evidence at most.
 EVIDENCE = 20
 OTHER_LETTER, SPACE = 0xFFFF, 32
+#: N-grams of a text that are handled at a time, so that long texts need little memory.
+SLICE = 1_000_000
 
 
 def letter_codes() -> np.ndarray:
     """For each 16-bit character its lower-case letter, or a space if it is none."""
-    codes = np.full(65536, SPACE, np.uint64)
+    codes = np.full(65536, SPACE, np.uint16)
     for code in range(65536):
         if (letter := chr(code)).isalpha():
             codes[code] = ord(lower) if len(lower := letter.lower()) == 1 and ord(lower) < 65536 else code
@@ -46,11 +48,25 @@ def letters(text: str | None, codes: np.ndarray) -> np.ndarray:
     return found[np.append(True, (found[1:] != SPACE) | (found[:-1] != SPACE))]
 
 
-def grams(found: np.ndarray) -> np.ndarray:
-    """Hash of each character but the first with the three before it; spaces stand before the text."""
-    padded = np.concatenate([np.full(ORDER - 2, SPACE, np.uint64), found])
-    count = len(padded) - ORDER + 1
-    return sum(padded[k:k + count] << np.uint64(16 * (ORDER - 1 - k)) for k in range(ORDER))
+def grams(found: np.ndarray) -> Iterator[np.ndarray]:
+    """Hash of each character but the first with the three before it, in slices; spaces stand before the text."""
+    padded = np.concatenate([np.full(ORDER - 2, SPACE, np.uint16), found])
+    for start in range(0, len(padded) - ORDER + 1, SLICE):
+        part = padded[start:start + SLICE + ORDER - 1].astype(np.uint64)
+        yield sum(part[k:len(part) - ORDER + 1 + k] << np.uint64(16 * (ORDER - 1 - k)) for k in range(ORDER))
+
+
+def counted(texts: pd.Series, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """N-grams of texts with their counts, which are to be summed; one text's last slice joins the next text's first."""
+    waiting, size = [], 0
+    for part in (part for text in texts for part in grams(letters(text, codes))):
+        waiting.append(part)
+        size += len(part)
+        if size >= SLICE:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+            waiting, size = [], 0
+    if waiting:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +144,7 @@ class LanguageModels:
             found = letters(text, codes)
             sizes[row] = len(found) - 1
             if sizes[row]:
-                means[row] = self.surprise(grams(found)).mean(axis=0)
+                means[row] = sum(self.surprise(part).sum(axis=0, dtype=float) for part in grams(found)) / sizes[row]
         return means, sizes
 
 
@@ -155,8 +171,8 @@ def fit_languages(sample: DataFrame) -> tuple[LanguageModels, float, float]:
         codes = letter_codes()
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                keys, n = np.unique(np.concatenate([grams(letters(text, codes)) for text in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": keys.view(np.int64), "n": n})
+                for keys, n in counted(texts, codes):
+                    yield pd.DataFrame({"lang": lang, "gram": keys.view(np.int64), "n": n})
 
     counts = sample.where("not held_back").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     models = LanguageModels.fitted(counts.toPandas())
