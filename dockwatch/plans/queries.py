@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch import schemas
-from dockwatch.operators import analytics, intraday, nearest, quality, reports
+from dockwatch.operators import analytics, intraday, nearest, quality, rebalancing, reports
 from dockwatch.operators import lookup as lookups
 from dockwatch.operators.merge import high_water_mark, latest_snapshot
 from dockwatch.operators.staging import stg_city as stage_cities
@@ -310,6 +310,11 @@ def nearest_station_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_station_with_bikes(map_station(spark, data_dir))
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes to move so that all stations of a city are equally full."""
+    return rebalancing.rebalancing_plan(map_station(spark, data_dir), fact_station_statement(spark, data_dir))
+
+
 def docks_per_inhabitant_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Docks of every commune beside its population."""
     wh = current_warehouse(spark, data_dir)
