@@ -10,6 +10,7 @@
   included, with the reason where a record could not be read.
 * ``landed_chunks`` and ``fetch_register`` — for streaming landing: every
   chunk received so far (appended once per ``doc_id``) and one row per fetch.
+* ``first_fetches`` — per load day when its first useful fetch was made.
 * ``failed_fetches`` and ``current_availability`` — for the live map: fetches known
   to have failed, and the current reading of every station.
 * ``consolidate_city``, ``consolidate_station``,
@@ -57,6 +58,7 @@ RAW = "staging_raw"
 QUARANTINE = "raw_quarantine"
 CHUNKS = "landed_chunks"
 FETCHES = "fetch_register"
+FIRST_FETCHES = "first_fetches"
 STATION_BASE = "station_base"
 LANDING_INDEX = "landing_index"
 LANDING_RUNS = "landing_runs"
@@ -64,11 +66,11 @@ FETCHED_READINGS = "fetched_readings"
 FAILED_FETCHES = "failed_fetches"
 CURRENT = "current_availability"
 #: Columns that tell the parts of a table; a star table is one part.
-PARTS_OF = {RAW: ["date", "nom"], QUARANTINE: ["load_date"], CHUNKS: ["load_date"], FETCHES: ["load_date"],
+PARTS_OF = {RAW: ["date", "nom"], QUARANTINE: ["load_date"], CHUNKS: ["load_date"], FETCHES: ["load_date"], FIRST_FETCHES: [],
             STATION_BASE: ["created_date"], LANDING_INDEX: ["load_date"], LANDING_RUNS: ["date"],
             FETCHED_READINGS: ["load_date"], FAILED_FETCHES: ["load_date"], CURRENT: [], **{t: ["created_date"] for t in HISTORIES}, **{t: [] for t in STAR}}
 SCHEMA_OF = {RAW: schemas.RAW, QUARANTINE: schemas.QUARANTINE, CHUNKS: schemas.CHUNKS,
-             FETCHES: schemas.FETCHES, STATION_BASE: schemas.STATION_HISTORY,
+             FETCHES: schemas.FETCHES, FIRST_FETCHES: schemas.FIRST_FETCHES, STATION_BASE: schemas.STATION_HISTORY,
              LANDING_INDEX: schemas.LANDING_INDEX, LANDING_RUNS: schemas.LANDING_RUNS,
              FETCHED_READINGS: schemas.FETCHED_READINGS, FAILED_FETCHES: schemas.FAILED_FETCHES,
              CURRENT: schemas.CURRENT_AVAILABILITY, **HISTORIES, **STAR}

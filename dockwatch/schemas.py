@@ -37,6 +37,11 @@ FETCHES = T.StructType([
     T.StructField("merged", T.BooleanType()),
 ])
 
+FIRST_FETCHES = T.StructType([
+    T.StructField("load_date", T.DateType()),
+    T.StructField("first_at", T.TimestampType()),
+])
+
 LANDING_INDEX = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("file", T.LongType()),
