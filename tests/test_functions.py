@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions import (
     epoch_to_wall_clock,
+    is_exact_json,
     is_integer_text,
     payload_reason,
     strict_double,
@@ -38,6 +39,11 @@ def test_payload_reason_is_strict_about_one_json_value(spark):
     assert [(r.expected, r.got) for r in got] == [(e, e) for _, e in BODIES]
 
 
+def test_each_body_is_parsed_once(spark):
+    checked = spark.createDataFrame(BODIES, "body string, expected string").select(is_exact_json(F.col("body")).alias("exact"))
+    assert checked._jdf.queryExecution().analyzed().toString().count("parse_json(concat(") == 1
+
+
 
 
 @pytest.mark.parametrize("text,ok", [("7", True), ("-12", True), ("2147483647", True),

@@ -44,6 +44,12 @@ def test_every_dialect_normalises_to_one_schema(spark):
     ], key=repr)
 
 
+def test_each_field_is_taken_from_its_record_once(spark):
+    raw = _raw(spark, (NANTES, d("2024-03-01"), 2, body(nantes_record(7))))
+    plan = stg_station_statement(raw, networks(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(path) for path in ("$.number,", "$.available_bikes,", "$.last_update,")] == [1, 1, 1]
+
+
 def test_repeated_records_and_text_numbers_are_kept(spark):
     record = paris_record("02", docks="7", capacity="12")
     raw = _raw(spark, (PARIS, d("2024-03-01"), 1, body(record, record, {"stationcode": None})))
